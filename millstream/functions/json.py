@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
-# Reader options: timestamps without an offset are UTC.
-JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Reader options: timestamps without an offset are UTC; a raw control
+# character inside a string (such as a tab in free text) is accepted.
+JSON_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowUnquotedControlChars": "true"}
 
 # Writer options: keep NULL fields as null and timestamps to the microsecond.
 JSON_WRITE_OPTIONS = {

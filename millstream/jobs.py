@@ -22,6 +22,13 @@ from millstream.plans import report as rp
 from millstream.session import stable, work_folder
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
 from millstream.sources.database import load_database
+from millstream.operators.duplicates import republished
+from millstream.plans import messages as msg
+from millstream.plans import publish as pub
+from millstream.schemas import METRICS, WORKORDER, METRICS_SCHEMA
+from millstream.sinks.ndjson import read_ndjson, write_ndjson
+from millstream.sinks.topics import read_topic_log, write_topic_log
+from millstream.streaming.ingest import TopicSource, ingest_available, read_landed
 
 METRICS_TABLE = "sensor_metrics"
 WORKORDER_TABLE = "work_orders"
@@ -165,3 +172,84 @@ def repeated_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("float").alias("val"), "time", "product", "production", "copies",
     )
     return m.unionByName(w)
+
+
+# ---------------------------------------------------------------- messages
+
+MESSAGES_TABLE = "topic_messages"
+FEED_TABLE = "feed_lines"
+
+
+def decode_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return msg.decode_envelopes(envelopes)
+
+
+def malformed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return msg.malformed_payloads(envelopes)
+
+
+def republished_messages(spark: SparkSession, folder: str) -> DataFrame:
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return republished(envelopes)
+
+
+def metrics_ndjson_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the metrics table as line-delimited JSON and read it back."""
+    (metrics,) = _tables(spark, folder, METRICS_TABLE)
+    path = work_folder(spark, "metrics-ndjson")
+    write_ndjson(metrics.select("id", "val", "time"), path)
+    return read_ndjson(spark, path, METRICS_SCHEMA)
+
+
+def relay_feed_to_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay the record feed into a new topic log; returns the relayed messages."""
+    (feed,) = _tables(spark, folder, FEED_TABLE)
+    return pub.relay_feed(feed, work_folder(spark, "topics"))
+
+
+def republish_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both landed tables to a new topic log and decode the messages back."""
+    work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
+    log_root = work_folder(spark, "topics")
+    for table, spec in ((metrics, METRICS), (work_orders, WORKORDER)):
+        write_topic_log(pub.table_messages(table, spec), log_root, order="_order")
+    envelopes = read_topic_log(spark, log_root)
+    decoded = msg.decode_envelopes(envelopes)
+    return decoded.select("topic", "key", "id", "val", "time", "product", "production")
+
+
+# ---------------------------------------------------------------- end to end
+
+
+def report_database(spark: SparkSession, database: str, report_root: str) -> DataFrame:
+    """Report over a landed database (tables ``metrics`` and ``workorder``) and export it."""
+    tables = load_database(spark, database)
+    report = stable(rp.production_report(tables[WORKORDER.name], tables[METRICS.name]))
+    write_report_csv(report, report_root)
+    return report
+
+
+def land_topics(spark: SparkSession, log_root: str) -> str:
+    """Land every message of the topic log into a new database; returns its path."""
+    database = work_folder(spark, "database")
+    ingest_available(spark, TopicSource(log_root=log_root), database, work_folder(spark, "checkpoints"))
+    return database
+
+
+def feed_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay the record feed to topics, then land the topics as the two tables."""
+    (feed,) = _tables(spark, folder, FEED_TABLE)
+    log_root = work_folder(spark, "topics")
+    pub.relay_feed(feed, log_root)
+    return read_landed(spark, land_topics(spark, log_root))
+
+
+def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay the feed, land the topics, then report peaks over the landed tables."""
+    (feed,) = _tables(spark, folder, FEED_TABLE)
+    log_root = work_folder(spark, "topics")
+    pub.relay_feed(feed, log_root)
+    database = land_topics(spark, log_root)
+    return report_database(spark, database, work_folder(spark, "report"))

@@ -44,3 +44,22 @@ def stable(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder holding at least one file or folder."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return len(fs.listStatus(p)) > 0
