@@ -80,6 +80,12 @@ def production_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return rp.production_deltas(work_orders)
 
 
+def production_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Work orders where the product's counter dropped, with the size of the drop."""
+    (work_orders,) = _tables(spark, folder, WORKORDER_TABLE)
+    return rp.production_resets(work_orders)
+
+
 def ranked_production_changes(spark: SparkSession, folder: str) -> DataFrame:
     (work_orders,) = _tables(spark, folder, WORKORDER_TABLE)
     return rp.ranked_production_changes(work_orders)
