@@ -54,3 +54,12 @@ def test_scans_read_only_used_columns(spark, data_dir):
     for line in plan.split("\n"):
         if "FileScan parquet" in line:
             assert "ReadSchema: struct<time:timestamp,product:int,production:float>" in line
+
+
+def test_sequence_windows_are_bucketed(spark, tables):
+    """Delta and as-of windows partition by key and time bucket, never by key alone."""
+    deltas = plan_text(rp.production_deltas(tables[0]))
+    assert "windowspecdefinition(_k" in deltas and "_b" in deltas.split("windowspecdefinition(_k")[1].split(",")[2]
+    merged = plan_text(rp.nearest_reading_per_work_order(*tables))
+    lag_free = [line for line in merged.split("\n") if "Window [last(" in line and "_t#" in line]
+    assert lag_free and all("windowspecdefinition(_k#" in line and "_b#" in line for line in lag_free)
