@@ -14,20 +14,18 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from millstream.functions.time import instant_micros
 from millstream.operators.asof import nearest_in_band
-from millstream.operators.duplicates import repeated_rows
+from millstream.operators.duplicates import repeated_rows, republished
 from millstream.operators.filters import key_filter, time_band_filter
 from millstream.operators.stats import pearson_by_key
-from millstream.plans import report as rp
+from millstream.plans import messages as msg, publish as pub, report as rp
+from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER
 from millstream.session import stable, work_folder
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
-from millstream.sources.database import load_database
-from millstream.operators.duplicates import republished
-from millstream.plans import messages as msg
-from millstream.plans import publish as pub
-from millstream.schemas import METRICS, WORKORDER, METRICS_SCHEMA
 from millstream.sinks.ndjson import read_ndjson, write_ndjson
 from millstream.sinks.topics import read_topic_log, write_topic_log
+from millstream.sources.database import load_database
 from millstream.streaming.ingest import TopicSource, ingest_available, read_landed
 
 METRICS_TABLE = "sensor_metrics"
@@ -130,8 +128,6 @@ def nearest_reading_at(
     partial sort plus one merge of a row per task.
     """
     (metrics,) = _tables(spark, folder, METRICS_TABLE)
-    from millstream.functions.time import instant_micros
-
     t = F.lit(instant_micros(at))
     cands = time_band_filter(key_filter(metrics, "id", sensor), at)
     gap = F.abs(F.unix_micros("time") - t)
@@ -149,13 +145,17 @@ def nearest_reading_at(
     )
 
 
+def _finite(name: str) -> F.Column:
+    c = F.col(name)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
 def metric_production_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: Pearson correlation of production changes with the nearest reading."""
     work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
     deltas = rp.production_deltas(work_orders)
     matched = nearest_in_band(deltas, metrics, out_value="_val")
-    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
-    pairs = matched.where(F.col("product").isNotNull() & finite("diff") & finite("_val"))
+    pairs = matched.where(F.col("product").isNotNull() & _finite("diff") & _finite("_val"))
     stats = pearson_by_key(pairs, "product", "diff", "_val")
     products = work_orders.where(F.col("product").isNotNull()).select("product").distinct()
     out = products.join(stats, "product", "left")

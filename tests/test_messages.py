@@ -3,7 +3,6 @@
 import math
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from millstream.functions.json import decode_payload, encode_record, is_json_object

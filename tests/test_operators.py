@@ -9,7 +9,7 @@ from pyspark.sql import Window, functions as F
 from millstream.functions.time import DAY_US
 from millstream.operators.asof import nearest_in_band, nearest_in_band_broadcast
 from millstream.operators.deltas import lag_delta
-from millstream.operators.ranking import number_within, top_changes, change_order
+from millstream.operators.ranking import number_within, top_changes
 
 BASE = 1_704_067_200_000_000  # 2024-01-01 00:00:00 UTC in microseconds
 HOUR = 3_600_000_000

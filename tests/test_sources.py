@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstream.plans import publish
-from millstream.plans import report as rp
 from millstream.schemas import METRICS_SCHEMA
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
 from millstream.sinks.ndjson import read_feeds, read_ndjson, write_feeds, write_ndjson

@@ -4,8 +4,6 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
-
 from millstream.plans import report as rp
 from millstream.plans.publish import table_messages
 from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER, WORKORDER_SCHEMA, TopicSpec
