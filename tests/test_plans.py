@@ -63,3 +63,18 @@ def test_sequence_windows_are_bucketed(spark, tables):
     merged = plan_text(rp.nearest_reading_per_work_order(*tables))
     lag_free = [line for line in merged.split("\n") if "Window [last(" in line and "_t#" in line]
     assert lag_free and all("windowspecdefinition(_k#" in line and "_b#" in line for line in lag_free)
+
+
+def test_report_job_count_does_not_grow_with_products(spark, data_dir):
+    sc = spark.sparkContext
+    counts = {}
+    for sf in ("sf0.001", "sf0.01"):
+        folder = data_dir / sf
+        wo = spark.read.parquet(str(folder / "work_orders.parquet"))
+        ms = spark.read.parquet(str(folder / "sensor_metrics.parquet"))
+        group = f"report-jobs-{sf}"
+        sc.setJobGroup(group, group)
+        rp.production_report(wo, ms).write.format("noop").mode("overwrite").save()
+        counts[sf] = len(sc.statusTracker().getJobIdsForGroup(group))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert counts["sf0.001"] == counts["sf0.01"]
