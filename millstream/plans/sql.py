@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some report queries return.
+"""SQL (DuckDB dialect) stating what some report queries return.
 
 Each file beside this module holds one query over views named after the
 tables (``work_orders``, ``sensor_metrics``, ...).  Tests run them on DuckDB
@@ -12,5 +12,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
