@@ -62,35 +62,35 @@ def number_within(
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     sliced = stable(sliced)
-    nulls = [F.col(g).isNull().alias(f"_null_{g}") for g in groups]
-    keys = [F.coalesce(F.col(g), F.lit(0).cast(df.schema[g].dataType)).alias(f"_key_{g}") for g in groups]
+
+    # Group keys as (value or 0, is-null) pairs so NULL groups join as equals.
+    def key_columns() -> list[Column]:
+        cols = []
+        for g in groups:
+            zero = F.lit(0).cast(df.schema[g].dataType)
+            cols += [F.coalesce(F.col(g), zero).alias(f"_key_{g}"), F.col(g).isNull().alias(f"_null_{g}")]
+        return cols
+
     blocks = sliced.groupBy("_slice", *[F.col(g) for g in groups]).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # Row number = rows of the group in earlier slices + place inside this slice.
     offsets = blocks.select(
         "_slice",
-        *keys,
-        *nulls,
+        *key_columns(),
         (
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + F.lit(1)
         ).alias("_base"),
     )
-    n_blocks = offsets.count()
-    if n_blocks <= BROADCAST_ROW_LIMIT:
+    if offsets.count() <= BROADCAST_ROW_LIMIT:
         offsets = F.broadcast(offsets)
-    left = sliced.select(
-        "*",
-        *[F.coalesce(F.col(g), F.lit(0).cast(df.schema[g].dataType)).alias(f"_key_{g}") for g in groups],
-        *[F.col(g).isNull().alias(f"_null_{g}") for g in groups],
-    )
-    join_keys = ["_slice"] + [f"_key_{g}" for g in groups] + [f"_null_{g}" for g in groups]
-    numbered = left.join(offsets, join_keys).withColumn(
-        out, F.col("_pos") + F.col("_base")
-    )
-    return numbered.drop("_slice", "_pos", "_base", *join_keys[1:])
+    join_keys = ["_slice"] + [c for g in groups for c in (f"_key_{g}", f"_null_{g}")]
+    numbered = sliced.select("*", *key_columns()).join(offsets, join_keys)
+    numbered = numbered.withColumn(out, F.col("_pos") + F.col("_base"))
+    return numbered.drop("_pos", "_base", *join_keys)
 
 
 def rank_changes(
