@@ -123,12 +123,13 @@ class Matcher:
                 yield r, item, sum(own.values())
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows (doc_id, item_id, edits) for each document of docs that holds an item of benchmark (item_id, text)."""
+def mark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Add `items` to docs: the (item_id, edits) of each item of benchmark (item_id, text) that the text holds."""
     items = benchmark.filter("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // AUTOMATON_CHARACTERS)
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits long")
+    kind = "array<struct<item_id: long, edits: long>>"
+    marked = docs.drop("items").withColumn("items", F.array().cast(kind))
     for k in range(passes):
         # At most about AUTOMATON_CHARACTERS reach the driver and the tasks at once.
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
@@ -137,15 +138,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(shared.value)
             for part, _, _ in chunks(batches):
-                hits = list(matcher.find(part.column("text").fill_null("").to_pylist()))
-                rows = pa.array([r for r, _, _ in hits], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(rows), pa.array([matcher.keys[i] for _, i, _ in hits], pa.int64()), pa.array([e for _, _, e in hits], pa.int64())],
-                    ["doc_id", "item_id", "edits"],
-                )
-
-        found = found.union(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, found.schema))
-    return found
+                found = part.column("items").to_pylist()
+                for row, item, edits in matcher.find(part.column("text").fill_null("").to_pylist()):
+                    found[row].append({"item_id": matcher.keys[item], "edits": edits})
+                at = part.schema.get_field_index("items")
+                yield part.set_column(at, part.schema.field(at), pa.array(found, part.schema.field(at).type))
+
+        marked = marked.mapInArrow(run, marked.schema)
+    return marked
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows (doc_id, item_id, edits) for each document of docs that holds an item of benchmark (item_id, text)."""
+    return mark_items(docs.select("doc_id", "text"), benchmark).select("doc_id", F.inline("items"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

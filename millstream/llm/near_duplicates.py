@@ -187,6 +187,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near duplicates, and one row of each doc_id; all rows without a doc_id."""
+    gone = near_duplicate_groups(docs, words, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    named = docs.filter("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).union(docs.filter("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents at a similarity of 0.85 or more."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)

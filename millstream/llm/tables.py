@@ -31,3 +31,9 @@ def tiled(df: DataFrame, weight: Column, limit: int, salt: Column) -> DataFrame:
         lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other),
     )
     return df.withColumn("_blocks", blocks).withColumn("tile", F.explode(pair)).drop("_blocks")
+
+
+def chosen_rows(df: DataFrame, key: str, most: int) -> DataFrame:
+    """At most so many rows, for fitting a model; which ones depends on the hash of their keys only."""
+    keys = df.select(key).filter(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(most)
+    return df.join(F.broadcast(keys), key, "left_semi")

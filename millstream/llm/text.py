@@ -63,6 +63,16 @@ class SpanHasher:
         inverse = powers(len(self.sums), -1)
         return mix((self.sums[ends] - self.sums[starts]) * inverse[starts])
 
+    def grams(self, length: int) -> np.ndarray:
+        """The hash of the `length` elements from each position on; fewer at the end."""
+        out = np.append(self.sums[length:], np.full(min(length, len(self.sums)) - 1, self.sums[-1]))
+        out -= self.sums[:-1]
+        out *= powers(len(self.sums), -1)[:-1]
+        out ^= out >> np.uint64(32)
+        out *= np.uint64(0x94D049BB133111EB)
+        out ^= out >> np.uint64(29)
+        return out
+
 
 def chunks(
     batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
