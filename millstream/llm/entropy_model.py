@@ -119,7 +119,7 @@ class Model:
 
         def back(values: np.ndarray, step: int) -> np.ndarray:
             out = np.zeros(len(values), np.uint64)
-            out[step:] = values[: len(values) - step]
+            out[step:] = values[: max(0, len(values) - step)]
             out[depth < step] = 0
             return out
 

@@ -102,9 +102,10 @@ def repeated_stretches(
                 "repeats": repeats,
             })
 
-    keyed = docs.withColumn("key", F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns]))
+    keyed = docs.withColumn("_document", F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns]))
     schema = "name long, content long, key long, start long, size long, repeats boolean"
-    found = written(keyed.select("key", "text").mapInArrow(name_runs, schema), "window-runs")
+    texts = keyed.select(F.col("_document").alias("key"), "text")
+    found = written(texts.mapInArrow(name_runs, schema), "window-runs")
     names = found.groupBy("name").agg(F.count("*").alias("n"), F.max("repeats").alias("any")).filter("n > 1 or any").select("name")
     shared = written(found.join(names, "name", "left_semi"), "shared-runs")
     # Equal runs are one, held by its first document.
@@ -131,7 +132,7 @@ def repeated_stretches(
             columns = [rows.column(n) for n in ("name", "content", "size", "copies", "weight")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], ["name", "content", "size", "copies", "weight", "data"])
 
-    fetched = keyed.select("key", "text").join(wanted, "key").mapInArrow(fetch, "name long, content long, size long, copies long, weight long, data binary")
+    fetched = texts.join(wanted, "key").mapInArrow(fetch, "name long, content long, size long, copies long, weight long, data binary")
     fetched = tiled(fetched, F.col("weight"), NAME_BYTES, F.col("content"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +174,7 @@ def repeated_stretches(
         "key", F.transform("windows", lambda w: F.struct((F.col("start") + w["first"]).alias("begin"), (F.col("start") + w["last"] + window - 1).alias("end"))).alias("own")
     )
     stretches = pieces.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("stretches"))
-    return keyed.join(stretches, "key", "left").drop("key")
+    return keyed.join(stretches.withColumnRenamed("key", "_document"), "_document", "left").drop("_document")
 
 
 def covered(stretches: pa.ListArray, first: np.ndarray, length: int) -> np.ndarray:
