@@ -24,6 +24,10 @@ JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Closes the array that a text is wrapped in to see whether it is one value; no data holds it.
+_END = "\\u0001end of value\\u0001"
+_STRICT = JSON_READ_OPTIONS | {"allowSingleQuotes": "false"}
+
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
 
@@ -35,20 +39,22 @@ def _trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it and no single-quoted strings."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), _STRICT)
+    end = F.lit(_END.encode().decode("unicode_escape"))
+    return F.coalesce((F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == end), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text, without surrounding white space, is one JSON object.
 
     NULL text is not an object.  NaN and Infinity tokens count as numbers.  A
     leading byte-order mark, an array, a scalar, JSON null or a cut-off object
-    are rejected.
+    are rejected, and so is anything beside the object.
     """
     t = _trimmed(_col(text))
-    parsed = F.from_json(t, _TEXT_MAP, JSON_READ_OPTIONS)
-    return (
-        F.coalesce(
-            t.startswith("{") & t.endswith("}") & parsed.isNotNull(), F.lit(False)
-        )
-    )
+    return F.coalesce(t.startswith("{") & t.endswith("}") & is_one_value(t), F.lit(False))
 
 
 def decode_payload(text: Column | str, schema: T.StructType) -> Column:

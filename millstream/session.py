@@ -57,6 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def has_entries(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder holding at least one file or folder."""
     fs, p = _fs(spark, path)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millstream.plans.report import production_report
 from millstream.schemas import METRICS_SCHEMA, WORKORDER_SCHEMA
+from millstream.sources.topics import FILE_AGE
 
 SLOTS = 64
 
@@ -64,12 +65,14 @@ def keep_report_current(
     new_orders = (
         spark.readStream.schema(WORKORDER_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", FILE_AGE)
         .parquet(work_orders_path)
         .select(F.col("product").alias("key"))
     )
     new_readings = (
         spark.readStream.schema(METRICS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", FILE_AGE)
         .parquet(metrics_path)
         .select(F.col("id").alias("key"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millstream.operators.filters import drop_blank_lines
 from millstream.plans.messages import payload_columns
 from millstream.schemas import DEFAULT_TOPICS
+from millstream.sources.topics import FILE_AGE
 
 FEED_SCHEMA = "line_no bigint, feed string, line string"
 
@@ -20,6 +21,7 @@ def stream_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
     lines = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", FILE_AGE)
         .parquet(feed_dir)
     )
     return decode_feed(lines)

@@ -117,3 +117,11 @@ def test_encode_round_trip(spark):
     key = lambda r: (repr(r.id), repr(r.val), repr(r.time))
     assert sorted(map(key, back.collect())) == sorted(map(key, df.collect()))
     assert all("null" in r.v for r in text.where(F.col("id").isNull()).collect())
+
+
+def test_a_payload_is_exactly_one_object(spark):
+    # Made-up payloads, some damaged on purpose.
+    good = ['{"id":1}', ' {"id":NaN} ', '{"a":{"b":[1,2]}}', '{"a":"}{"}', "{}"]
+    bad = ['{"id":1}{"id":2}', '{"id":1} junk}', "{'id':1}", '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1', "", "7", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in rows.select(is_json_object("t")).collect()] == [True] * len(good) + [False] * len(bad)

@@ -1,9 +1,12 @@
 """Streaming ingest, console monitor and continuous report on small topic logs."""
 
+import glob
 import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
+
 from millstream.plans import report as rp
 from millstream.plans.publish import table_messages
 from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER, WORKORDER_SCHEMA, TopicSpec
@@ -137,3 +140,33 @@ def test_continuous_report_matches_batch_report(spark, scratch):
     got = continuous.read_report(spark, f"{scratch}/report")
     want = rp.production_report(spark.read.parquet(orders_dir), spark.read.parquet(readings_dir))
     assert spark_rows(got) == spark_rows(want)
+
+
+def _log(spark, rows, folder, per_file=1000):
+    env = spark.createDataFrame(
+        [(b"7", v.encode(), t, 0, i, None, 0) for i, (t, v) in enumerate(rows)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    env = env.withColumn("log", F.col("topic")).coalesce(1)
+    env.write.mode("append").option("maxRecordsPerFile", per_file).partitionBy("log").parquet(folder)
+
+
+def test_old_files_and_missing_topics_lose_nothing(spark, scratch):
+    source = TopicSource(log_root=f"{scratch}/log")
+    _log(spark, [("metrics", '{"id":1}')], f"{scratch}/log")
+    ingest_available(spark, source, f"{scratch}/db", f"{scratch}/ck")
+    assert read_landed(spark, f"{scratch}/db").count() == 1  # no work orders yet
+    known = set(glob.glob(f"{scratch}/log/log=metrics/*.parquet"))
+    _log(spark, [("metrics", '{"id":2}'), ("workorder", '{"product":3}')], f"{scratch}/log")
+    (late,) = set(glob.glob(f"{scratch}/log/log=metrics/*.parquet")) - known
+    os.utime(late, (0, 0))  # arrives with a time stamp from long ago
+    ingest_available(spark, source, f"{scratch}/db", f"{scratch}/ck")
+    assert {(r.id, r["product"]) for r in read_landed(spark, f"{scratch}/db").collect()} == {(1, None), (2, None), (None, 3)}
+
+
+def test_batch_cap_holds_for_topic_logs(spark, scratch):
+    _log(spark, [("metrics", '{"id":1}')] * 250, f"{scratch}/log", per_file=100)
+    run = ingest_available(spark, TopicSource(f"{scratch}/log", max_messages_per_batch=100), f"{scratch}/db", f"{scratch}/ck")
+    assert sorted(n for _, _, n in run.batches if n) == [50, 100, 100]
+    with pytest.raises(ValueError, match="above the cap"):
+        ingest_available(spark, TopicSource(f"{scratch}/log", max_messages_per_batch=99), f"{scratch}/db2", f"{scratch}/ck2")
