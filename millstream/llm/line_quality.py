@@ -22,7 +22,7 @@ from millstream.llm.text import SpanHasher, chunks, word_spans
 
 #: Labelled documents, and lines of each, that the field learns from at most.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_LINES = 1_000
+TRAINING_LINES = 200
 #: Steps of gradient descent, and the weight of the squared weights.
 STEPS, RIDGE = 200, 1e-4
 
