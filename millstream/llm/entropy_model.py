@@ -27,7 +27,7 @@ from millstream.llm.tables import chosen_rows, written
 from millstream.llm.text import SpanHasher, chunks, constants, mix, word_spans
 
 #: Words known to every task by their counts. The others are looked up with a join.
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 250_000
 #: Classes: rare words, the end, the most frequent words one by one, and the others by their last letters.
 CLASSES, SINGLE_WORDS = 48, 14
 #: Rows of the weight table that features are hashed to.
@@ -185,11 +185,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = written(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    frequent = top.toPandas()  # at most FREQUENT_WORDS rows
-    words, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    model = Model(words, frequent["suffix"].to_numpy(np.int64), n)
-    least = (int(n[-1]), int(frequent["word"].iloc[-1])) if len(n) == FREQUENT_WORDS else (0, 0)
+    # At most FREQUENT_WORDS rows reach the driver, as Arrow columns.
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    word, suffix, n = (top.column(name).to_numpy() for name in ("word", "suffix", "n"))
+    model = Model(word.view(np.uint64), suffix, n)
+    least = (int(n[-1]), int(word[-1])) if len(n) == FREQUENT_WORDS else (0, 0)
     rare = counts.filter((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1])))
     rare_total, rare_once = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") == 1, 1))).first()
     if not rare_total:  # every word is frequent: only words never seen are left
