@@ -67,30 +67,41 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit name of the set (name_a, name_b), its signature and the set itself."""
+    """doc_id, n_shingles, a 128-bit name of the set of shingles (name_a, name_b) and its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in chunks(batches):
             sets = shingle_sets(data, offsets, words)
             names = [[int(mix(s ^ c).sum(dtype=np.uint64).view(np.int64)) for s in sets] for c in constants(2, 6)]
-            marks = signatures(sets)
-            ends = np.cumsum([0, *map(len, sets)])
-            flat = np.concatenate(sets).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
-                    pa.array(np.diff(ends)),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     *(pa.array(n, pa.int64()) for n in names),
-                    pa.array([m.tobytes() for m in marks], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                    pa.array([m.tobytes() for m in signatures(sets)], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "name_a", "name_b", "signature", "shingles"],
+                ["doc_id", "n_shingles", "name_a", "name_b", "signature"],
             )
 
-    schema = "doc_id long, n_shingles long, name_a long, name_b long, signature binary, shingles array<long>"
+    schema = "doc_id long, n_shingles long, name_a long, name_b long, signature binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def with_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Replace the text of (node, component, total, text) by its set of shingles; rows without any go."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in chunks(batches):
+            sets = shingle_sets(data, offsets, words)
+            ends = np.cumsum([0, *map(len, sets)])
+            shingles = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+            kept = [part.column(name) for name in ("node", "component", "total")]
+            yield pa.RecordBatch.from_arrays([*kept, shingles], ["node", "component", "total", "shingles"])
+
+    schema = "node long, component long, total long, shingles array<long>"
+    return texts.select("node", "component", "total", "text").mapInArrow(run, schema).filter(F.size("shingles") > 0)
+
+
 def _unite(parent: np.ndarray, left: int, right: np.ndarray) -> None:
     """Union-find on labels held by every member: the smallest label wins."""
     labels = np.unique(np.append(parent[right], parent[left]))
@@ -157,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     empty texts have no shingles and no links. Rows that share a doc_id count as linked. Rows without a doc_id
     are never linked and are kept; their component_id is null.
     """
-    made = written(sketches(docs, words), "shingle-sets")
+    made = written(sketches(docs, words), "shingle-sketches")
     full = made.filter("doc_id is not null and n_shingles > 0")
     # Equal sets are one node, named by its smallest document.
     nodes = written(
@@ -172,9 +183,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = tiled(bands.join(shared, "bucket"), F.col("size"), BUCKET_NODES, F.xxhash64("node"))
     alike = _per_group(members.join(nodes.select("node", "signature"), "node"), ["bucket", "tile"], alike_signatures(percent / 100 - MARGIN))
     groups = components(alike)
-    sets = full.join(groups, F.col("doc_id") == F.col("node")).select("node", "component", "n_shingles", "shingles")
-    total = sets.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    tiles = tiled(sets.join(total, "component"), F.col("total"), GROUP_SHINGLES, F.xxhash64("node"))
+    # Sets are built again for grouped nodes only: all sets together take far more room than the texts.
+    sizes = groups.join(full.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups.join(total, "component"), "node")
+    tiles = tiled(with_shingles(texts, words), F.col("total"), GROUP_SHINGLES, F.xxhash64("node"))
     links = _per_group(tiles.select("node", "component", "tile", "shingles"), ["component", "tile"], linked_sets(percent))
     # Documents join the node of their set; a shared doc_id joins the sets of its rows.
     same = full.join(nodes.drop("signature"), ["name_a", "name_b"]).filter("doc_id <> node")
