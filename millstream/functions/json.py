@@ -3,8 +3,9 @@
 Decoding follows the ingest rules: fields are taken by exact, case-sensitive
 name; a missing field, JSON null or a value of the wrong kind becomes NULL
 without touching the other fields; a payload that is not one JSON object
-gives an all-NULL row.  Integers in a timestamp field are epoch seconds, text
-timestamps without an offset are UTC.
+gives an all-NULL row.  Integers in a timestamp field are epoch seconds; text
+needs a full date and time, in UTC unless it names an offset.  Anything else,
+and any instant that a timestamp cannot hold, is NULL.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ JSON_WRITE_OPTIONS = {
 _END = "\\u0001end of value\\u0001"
 _STRICT = JSON_READ_OPTIONS | {"allowSingleQuotes": "false"}
 
+_DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+_ZONE = r"(Z|:\d{2}[+-]\d{2}:?\d{2}|\.\d+[+-]\d{2}:?\d{2})$"
+# Seconds beyond this do not fit a timestamp's 64-bit microseconds.
+_MOST_SECONDS = (2**63 - 1) // 1_000_000
+
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
 
@@ -57,12 +63,29 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(t.startswith("{") & t.endswith("}") & is_one_value(t), F.lit(False))
 
 
+def _instant(seconds: Column, text: Column) -> Column:
+    """Timestamp of epoch seconds, or of a text with a full date and time, in UTC unless it names an offset."""
+    micros = F.when(F.abs(seconds) <= _MOST_SECONDS, seconds * 1_000_000)
+    zoned = F.when(text.rlike(_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(seconds.isNotNull(), F.timestamp_micros(micros)).when(
+        text.rlike(_DATE_AND_TIME), zoned.try_cast("timestamp")
+    )
+
+
 def decode_payload(text: Column | str, schema: T.StructType) -> Column:
     """Typed struct of a payload; all fields NULL unless it is one JSON object."""
     t = _col(text)
-    parsed = F.from_json(t, schema, JSON_READ_OPTIONS)
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    # A time is read twice, as a number and as text, to tell 2024 from "2024".
+    numbers = [T.StructField(f.name, T.LongType() if f.name in times else f.dataType) for f in schema.fields]
+    parsed = F.from_json(t, T.StructType(numbers), JSON_READ_OPTIONS)
+    texts = F.from_json(t, T.StructType([T.StructField(name, T.StringType()) for name in times]), JSON_READ_OPTIONS)
+    fields = [
+        (_instant(parsed.getField(name), texts.getField(name)) if name in times else parsed.getField(name)).alias(name)
+        for name in schema.fieldNames()
+    ]
     empty = F.lit(None).cast(schema)
-    return F.when(is_json_object(t), parsed).otherwise(empty)
+    return F.when(is_json_object(t), F.struct(*fields)).otherwise(empty)
 
 
 def json_field_text(text: Column | str, field: str) -> Column:

@@ -18,8 +18,11 @@ from millstream.functions.time import instant_micros
 from millstream.operators.asof import nearest_in_band
 from millstream.operators.duplicates import repeated_rows, republished
 from millstream.operators.filters import key_filter, time_band_filter
+from millstream.operators.gaps import silent_gaps
 from millstream.operators.stats import pearson_by_key
 from millstream.plans import messages as msg, publish as pub, report as rp
+from millstream.plans.lines import daily_line_summary as summarise_lines
+from millstream.plans.rebuild import rebuild_table
 from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER
 from millstream.session import stable, work_folder
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
@@ -180,6 +183,30 @@ def repeated_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return m.unionByName(w)
 
 
+def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silence of more than 24 hours of a sensor, including silence that still lasts."""
+    (metrics,) = _tables(spark, folder, METRICS_TABLE)
+    return silent_gaps(metrics)
+
+
+def daily_line_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Production, counter resets and sensor readings of every line and UTC day."""
+    work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
+    return summarise_lines(work_orders, metrics)
+
+
+def rebuild_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both landed tables anew, cleaned and laid out by day, and return the rows of all written tables."""
+    work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
+    root = work_folder(spark, "rebuilt")
+    m = rebuild_table(metrics.select("id", "val", "time"), "id", f"{root}/{METRICS.name}")
+    w = rebuild_table(work_orders.select("time", "product", "production"), "product", f"{root}/{WORKORDER.name}")
+    rows = m.withColumn("table_name", F.lit(METRICS.name)).unionByName(
+        w.withColumn("table_name", F.lit(WORKORDER.name)), allowMissingColumns=True
+    )
+    return rows.select("table_name", "id", "val", "time", "product", "production", "day", "quarantined")
+
+
 # ---------------------------------------------------------------- messages
 
 MESSAGES_TABLE = "topic_messages"

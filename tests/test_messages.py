@@ -21,6 +21,12 @@ CASES = [
     ('{"id":1,"val":1.5,"time":"2024-01-01T02:00:00+02:00"}', (1, 1.5, T0)),
     ('{"id":1,"val":1.5,"time":1704067200.5}', (1, 1.5, None)),
     ('{"id":1,"val":1.5,"time":"1704067200"}', (1, 1.5, None)),
+    ('{"id":1,"val":1.5,"time":"10:15:00"}', (1, 1.5, None)),
+    ('{"id":1,"val":1.5,"time":"2024"}', (1, 1.5, None)),
+    ('{"id":1,"val":1.5,"time":"2024-02-30 00:00:00"}', (1, 1.5, None)),
+    ('{"id":1,"val":1.5,"time":2024}', (1, 1.5, 2_024_000_000)),
+    ('{"id":1,"val":1.5,"time":1741234567890123}', (1, 1.5, None)),
+    ('{"id":1,"time":99999999999999999999,"val":1.5}', (1, 1.5, None)),
     ('{"id":"x","val":1.5,"time":1704067200}', (None, 1.5, T0)),
     ('{"id":3000000000,"val":1.5,"time":1704067200}', (None, 1.5, T0)),
     ('{"id":1.5,"val":1.5}', (None, 1.5, None)),
