@@ -2,48 +2,39 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the cluster names for checkpoints; local sessions without one get a new scratch folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "millstream writes tables and stream checkpoints under it"
+            )
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder path under the shared checkpoint folder for one run's output."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "millstream writes tables and stream checkpoints under it"
-        )
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stable(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that later steps read more than once.
 
-    With a checkpoint folder the rows are written there and the lineage is
-    cut, so a lost executor costs a re-read rather than a recomputation.
-    Without one the rows are persisted to memory and disk; a lost block is
-    recomputed from the same plan, which gives the same rows.
+    The rows are written to the checkpoint folder and the lineage is cut, so
+    a lost executor costs a re-read rather than a recomputation.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _fs(spark: SparkSession, path: str):
