@@ -28,6 +28,7 @@ JSON_WRITE_OPTIONS = {
 # Closes the array that a text is wrapped in to see whether it is one value; no data holds it.
 _END = "\\u0001end of value\\u0001"
 _STRICT = JSON_READ_OPTIONS | {"allowSingleQuotes": "false"}
+_STRICTER = _STRICT | {"allowUnquotedControlChars": "false"}
 
 _DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 _ZONE = r"(Z|:\d{2}[+-]\d{2}:?\d{2}|\.\d+[+-]\d{2}:?\d{2})$"
@@ -45,14 +46,18 @@ def _trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_one_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value, with nothing after it and no single-quoted strings."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), _STRICT)
+def is_one_value(text: Column, raw_controls: bool = True) -> Column:
+    """True when the text is exactly one JSON value, with nothing after it and no single-quoted strings.
+
+    ``raw_controls`` says whether strings may hold control characters as they are, without an escape.
+    """
+    options = _STRICT if raw_controls else _STRICTER
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), options)
     end = F.lit(_END.encode().decode("unicode_escape"))
     return F.coalesce((F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == end), F.lit(False))
 
 
-def is_json_object(text: Column | str) -> Column:
+def is_json_object(text: Column | str, raw_controls: bool = True) -> Column:
     """True when the text, without surrounding white space, is one JSON object.
 
     NULL text is not an object.  NaN and Infinity tokens count as numbers.  A
@@ -60,7 +65,7 @@ def is_json_object(text: Column | str) -> Column:
     are rejected, and so is anything beside the object.
     """
     t = _trimmed(_col(text))
-    return F.coalesce(t.startswith("{") & t.endswith("}") & is_one_value(t), F.lit(False))
+    return F.coalesce(t.startswith("{") & t.endswith("}") & is_one_value(t, raw_controls), F.lit(False))
 
 
 def _instant(seconds: Column, text: Column) -> Column:
@@ -72,7 +77,7 @@ def _instant(seconds: Column, text: Column) -> Column:
     )
 
 
-def decode_payload(text: Column | str, schema: T.StructType) -> Column:
+def decode_payload(text: Column | str, schema: T.StructType, raw_controls: bool = True) -> Column:
     """Typed struct of a payload; all fields NULL unless it is one JSON object."""
     t = _col(text)
     times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
@@ -85,7 +90,7 @@ def decode_payload(text: Column | str, schema: T.StructType) -> Column:
         for name in schema.fieldNames()
     ]
     empty = F.lit(None).cast(schema)
-    return F.when(is_json_object(t), F.struct(*fields)).otherwise(empty)
+    return F.when(is_json_object(t, raw_controls), F.struct(*fields)).otherwise(empty)
 
 
 def json_field_text(text: Column | str, field: str) -> Column:

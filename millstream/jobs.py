@@ -22,6 +22,7 @@ from millstream.operators.gaps import silent_gaps
 from millstream.operators.stats import pearson_by_key
 from millstream.plans import messages as msg, publish as pub, report as rp
 from millstream.plans.lines import daily_line_summary as summarise_lines
+from millstream.plans.monitoring import ingest_lag, payload_fields
 from millstream.plans.rebuild import rebuild_table
 from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER
 from millstream.session import stable, work_folder
@@ -228,6 +229,18 @@ def republished_messages(spark: SparkSession, folder: str) -> DataFrame:
     return republished(envelopes)
 
 
+def ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late the messages of each topic and micro-batch were sent."""
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return ingest_lag(envelopes)
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that the payloads of each topic carry."""
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return payload_fields(envelopes)
+
+
 def metrics_ndjson_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the metrics table as line-delimited JSON and read it back."""
     (metrics,) = _tables(spark, folder, METRICS_TABLE)
