@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MATRIX_WIDTH = 64
 #: A task forgets the pieces it knows once it has seen this many different ones.
 CACHE_PIECES = 500_000
+#: Bytes of text encoded at once, but for longer single texts; the arrays for splitting take over 30 times as much.
+ENCODE_BYTES = 2 << 20
 #: Tokens decoded at once.
 DECODE_TOKENS = 1 << 20
 
@@ -307,7 +309,7 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "t
     shared = df.sparkSession.sparkContext.broadcast(Encoder(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, _ in chunks(batches, text):
+        for part, _, _ in chunks(batches, text, ENCODE_BYTES):
             flat, ends = shared.value.encode(part.column(text).fill_null("").to_pylist())
             yield _with_column(part, ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
 
