@@ -108,7 +108,7 @@ class PairTable:
 def character_classes() -> np.ndarray:
     """0 white space, 1 letter, 2 number, 3 anything else, for each code point."""
     classes = np.full(0x110000, 3, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
         for found in regex.finditer(pattern, points):
             classes[ord(found[0][0]) : ord(found[0][-1]) + 1] = kind
