@@ -57,7 +57,7 @@ def runs(grams: np.ndarray, first: np.ndarray, window: int, gram: int) -> tuple[
     lowest[: len(name)] = np.where(whole, name, 0)
     padded = np.concatenate([np.zeros(width - 1, np.uint64), lowest])
     chosen = np.flatnonzero(sliding(padded, width, np.maximum) == grams)
-    twice = np.flatnonzero((grams[chosen][1:] == grams[chosen][:-1]) & (np.diff(chosen) < width))
+    twice = np.flatnonzero((grams[chosen][1:] == grams[chosen][:-1]) & (np.diff(chosen) <= width))
     repeats = np.zeros(len(begin), bool)
     if len(twice) and len(begin):
         low = np.maximum(0, run[np.clip(chosen[twice + 1] - width + 1, 0, len(run) - 1)])
