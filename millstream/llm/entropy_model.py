@@ -1,10 +1,13 @@
 """Language-model scores of whole texts from a hashed maximum-entropy model with a class-factored softmax.
 
-The probability of a word is that of its class after the words before it, times that of the word within its class.
-Frequent words are in classes by their last letters, the most frequent ones, the end of the text and all rare words
-in classes of their own. The classes' softmax adds up weights of hashed features: the word before, the two classes
-before (an n-gram) and pairs of classes further back (skips). Its weights are trained by gradient steps that Spark's
-tasks compute on their parts of the training sample. Word counts cover all training texts.
+All words stand in a tree of classes: by their last letters, then by frequency, each class is split in two until single
+words are left. The probability of a word is the product of the choices on its way down, and every choice depends on
+the words before it. Words too rare for a table in every task are told apart by the bits of their hashes, in as many
+steps as their number needs.
+
+A choice adds up weights of hashed features: the word before, the two classes before (an n-gram) and pairs of classes
+further back (skips). All training texts take part in training: tasks sum up the gradients of their texts, Spark adds
+these up by weight, and takes a Newton step for each share of the texts. The table of weights grows with the number of distinct words.
 
 Among rare words, the share of words never seen in training is the share of those seen once. Words are compared by
 64-bit hashes. Null and empty texts are just their end. Extra columns are kept.
@@ -18,25 +21,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.llm.byte_bpe import NONE, HashTable
 from millstream.llm.language_id import fold
-from millstream.llm.tables import chosen_rows, written
+from millstream.llm.tables import written
 from millstream.llm.text import SpanHasher, chunks, constants, mix, word_spans
 
 #: Words known to every task by their counts. The others are looked up with a join.
 FREQUENT_WORDS = 250_000
-#: Classes: rare words, the end, the most frequent words one by one, and the others by their last letters.
+#: Classes in features: rare words, the end, the most frequent words one by one, and the others by their last letters.
 CLASSES, SINGLE_WORDS = 48, 14
-#: Rows of the weight table that features are hashed to.
-FEATURE_ROWS = 1 << 14
-#: Texts that the weights are trained on at most, how often, and in how many parts at once.
-TRAINING_TEXTS, ROUNDS, PARTS = 3_000, 4, 6
-RATE = 0.5
+#: Newton steps, how far each goes (features overlap, so not all the way), and what holds back rarely seen weights.
+STEPS, PRIOR = (0.4, 0.3), 4.0
+#: Training tokens for each task, once all cores are busy.
+TASK_TOKENS = 8_000_000
+#: Weights that are added up as one row.
+BLOCK = 1 << 14
+#: Choices in a row whose weights stand side by side, so that they are found with one hash: 2 ** 3 - 1 of 8 places.
+LEVELS = 3
 #: Tokens scored at once.
-TOKENS = 1 << 16
+TOKENS = 1 << 14
 #: A task hands on its counts when it holds this many different words.
 COUNTED_WORDS = 1_000_000
 
@@ -91,31 +97,49 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
 
 
+def split(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split a row of leaves in two of about the same mass, and so on: the nodes below each node, and its log odds.
+
+    A node is the number of the first leaf on its right. below has the next node on the left of node n at 2 * n, and on
+    the right at 2 * n + 1; 0 stands for a leaf, where going right is certain. The root comes last.
+    """
+    total = np.concatenate([[0], np.cumsum(mass, dtype=float)])
+    below, odds = np.zeros(2 * len(mass) + 1, np.int32), np.zeros(len(mass), np.float32)
+    ranges = np.array([[0], [len(mass)], [len(mass)], [0]])
+    while (ranges := ranges[:, ranges[1] - ranges[0] > 1]).size:
+        low, high, above, side = ranges
+        node = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+        below[2 * above + side] = node
+        odds[node] = np.log((total[high] - total[node]) / (total[node] - total[low]))
+        ranges = np.hstack([[low, node, node, 0 * node], [node, high, node, 0 * node + 1]])
+    odds[0] = np.inf
+    return below, odds
+
+
 class Model:
-    """Frequent words with their counts and classes, and the weights of the features."""
+    """Frequent words with their counts, the tree of classes, and the weights of the features."""
 
-    def __init__(self, words: np.ndarray, suffixes: np.ndarray, counts: np.ndarray):
-        """The frequent words, the most frequent first."""
+    def __init__(self, words: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, rare: int, rare_total: int):
+        """The frequent words, the most frequent first; how many rare words there are, and how often they occur."""
         self.table, self.counts = HashTable(len(words) + 1), counts
         self.table.add(words, np.arange(len(words), dtype=np.int32))
-        self.weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
-        self.single = words[words != _END][:SINGLE_WORDS]
-        # The mass of a class is how often its words occur.
-        _, kind = self.classes(Tokens(words, suffixes, np.array([0, len(words)])))
-        self.mass = np.maximum(1, np.bincount(kind, counts, CLASSES))
-
-    def classes(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the frequent words (NONE if it is rare), and its class."""
-        place = self.table.get(tokens.word)
-        kind = np.where(place == NONE, 0, 2 + SINGLE_WORDS + tokens.suffix)
-        kind[tokens.word == _END] = 1
-        for number, word in enumerate(self.single):
-            kind[tokens.word == word] = 2 + number
-        return place, kind
-
-    def features(self, tokens: Tokens, kind: np.ndarray) -> np.ndarray:
-        """The weight rows of each token's features, all from tokens before it in its text."""
-        depth = np.arange(len(kind)) - np.repeat(tokens.first[:-1], np.diff(tokens.first))
+        single = np.flatnonzero(words != _END)[:SINGLE_WORDS]
+        kind = 2 + SINGLE_WORDS + suffixes
+        kind[words == _END] = 1
+        kind[single] = 2 + np.arange(len(single))
+        # Rare words have the last place here, and the first leaf of the tree.
+        self.kind = np.append(kind, 0).astype(np.uint64)
+        order = np.argsort(kind, kind="stable")
+        self.leaf = np.zeros(len(words) + 1, np.int32)
+        self.leaf[order] = np.arange(1, len(words) + 1)
+        self.below, self.odds = split(np.append(max(rare_total, 1), counts[order]))
+        self.bits = max(1, int(rare).bit_length())
+        self.size = max(20, (2 * (len(words) + rare)).bit_length())
+        self.weights = np.zeros(1 << self.size, np.float32)
+
+    def features(self, tokens: Tokens, place: np.ndarray) -> np.ndarray:
+        """A row of hashes for each feature, all from tokens before each one in its text."""
+        depth = np.arange(len(place)) - np.repeat(tokens.first[:-1], np.diff(tokens.first))
 
         def back(values: np.ndarray, step: int) -> np.ndarray:
             out = np.zeros(len(values), np.uint64)
@@ -123,57 +147,119 @@ class Model:
             out[depth < step] = 0
             return out
 
-        own = kind.astype(np.uint64) + np.uint64(1)
+        own = self.kind[place] + np.uint64(1)
         one, two, three, four, five = (back(own, step) for step in range(1, 6))
         wide = np.uint64(CLASSES + 1)
         raw = (back(tokens.word, 1), one * wide + two, two * wide + three, three * wide + four, four * wide + five)
-        rows = [mix(x ^ salt) % np.uint64(FEATURE_ROWS) for x, salt in zip(raw, _FEATURES, strict=True)]
-        return np.stack(rows, 1).astype(np.int64)
-
-    def chances(self, rows: np.ndarray) -> np.ndarray:
-        """The probability of each class."""
-        total = self.weights[rows[:, 0]]
-        for k in range(1, rows.shape[1]):
-            total += self.weights[rows[:, k]]
-        total -= total.max(1, keepdims=True)
-        np.exp(total, out=total)
-        total /= total.sum(1, keepdims=True)
-        return total
-
-    def gradient_steps(self, tokens: Tokens) -> None:
-        """Follow the gradient over some texts, in sparse batches."""
-        _, kind = self.classes(tokens)
-        rows = self.features(tokens, kind)
-        for i in range(0, len(kind), 2_048):
-            own, target = rows[i : i + 2_048], kind[i : i + 2_048]
-            error = -self.chances(own)
-            error[np.arange(len(target)), target] += 1
-            used, back, count = np.unique(own, return_inverse=True, return_counts=True)
-            order = np.argsort(back.ravel(), kind="stable")
-            sums = np.add.reduceat(error[order // own.shape[1]], np.cumsum(count) - count)
-            self.weights[used] += RATE * sums / np.sqrt(count * 8.0 + 64)[:, None]
-
-
-def train(model: Model, texts: DataFrame) -> None:
-    """In each round every part follows its own gradient from the common weights; their mean is the next start."""
-    spark = texts.sparkSession
-    parts = written(texts.select("text").repartition(PARTS, F.xxhash64("text")), "training-texts")
-    for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
-
-        def follow(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, seen = Model.__new__(Model), 0
-            own.__dict__ = shared.value.__dict__ | {"weights": shared.value.weights.copy()}
+        return np.stack([mix(x ^ salt) for x, salt in zip(raw, _FEATURES, strict=True)])
+
+    def choices(self, features: np.ndarray, word: np.ndarray, place: np.ndarray) -> Iterator[tuple]:
+        """Go down the tree: for tokens with a choice, where its weights are, whether they go right, and the log odds.
+
+        The last value says whether the choice is among the hashes of rare words.
+        """
+        leaf, at = self.leaf[place], np.arange(len(place))
+        rare, node = np.flatnonzero(leaf == 0), np.full(len(place), self.below[-1])
+        while len(on := np.flatnonzero(node)):
+            at, node, leaf = at[on], node[on], leaf[on]
+            rows, step = self.rows(features[:, at], node), np.ones(len(at), np.int64)
+            for _ in range(LEVELS):
+                right = leaf >= node
+                yield at, rows + step, right, self.odds[node], False
+                step = 2 * step + right
+                node = self.below[2 * node + right]
+        path = (word[rare] >> np.uint64(64 - self.bits)).astype(np.int64) | 1 << self.bits
+        for left in range(self.bits, 0, -1) if len(rare) else ():
+            if (self.bits - left) % LEVELS == 0:
+                rows, step = self.rows(features[:, rare], -(path >> left)), np.ones(len(rare), np.int64)
+            right = (path >> (left - 1) & 1).astype(bool)
+            yield rare, rows + step, right, np.float32(0), True
+            step = 2 * step + right
+
+    def rows(self, features: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Where the weights of each feature for the choices from a node on begin."""
+        row = features * (mix(node.astype(np.uint64)) | np.uint64(1)) >> np.uint64(64 - self.size + LEVELS)
+        return row.view(np.int64) << LEVELS
+
+    def batches(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some tokens at a time: which, their places among the frequent words (the last for rare ones), and features."""
+        place = self.table.get(tokens.word)
+        place = np.where(place == NONE, len(self.counts), place)
+        features = self.features(tokens, place)
+        for i in range(0, len(place), TOKENS):
+            some = slice(i, i + TOKENS)
+            yield some, place[some], features[:, some]
+
+    def add_gradient(self, tokens: Tokens, sums: np.ndarray) -> None:
+        """Add each weight's first and second derivative over some texts.
+
+        In sums, each row of weights has its first derivatives and right after them, in the same cache line, the second.
+        """
+        for some, place, features in self.batches(tokens):
+            for _, rows, right, odds, _ in self.choices(features, tokens.word[some], place):
+                chance = 1 / (1 + np.exp(-odds - self.weights.take(rows).sum(0)))
+                error, spread = right - chance, chance * (1 - chance)
+                for row in rows + (rows & -(1 << LEVELS)):
+                    np.add.at(sums, row, error)
+                    np.add.at(sums, row + (1 << LEVELS), spread)
+
+    def score(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's place, the log10 probability of its leaf, and that of its hash among rare words."""
+        places, gain, tail = np.empty(len(tokens.word), np.int64), *np.zeros((2, len(tokens.word)))
+        for some, place, features in self.batches(tokens):
+            places[some] = place
+            for at, rows, right, odds, rare in self.choices(features, tokens.word[some], place):
+                total = odds + self.weights.take(rows).sum(0)
+                loss = np.log(1 + np.exp(np.minimum(np.where(right, -total, total), 80)))
+                (tail if rare else gain)[some][at] -= loss / np.float32(math.log(10))
+        return places, gain, tail
+
+
+def newton_step(sums: np.ndarray, step: float) -> np.ndarray:
+    """How far to move each weight."""
+    first, second = np.moveaxis(sums.reshape(-1, 2, 1 << LEVELS), 1, 0)
+    return (step * first / (second + PRIOR)).astype(np.float32).ravel()
+
+
+def packed(values: np.ndarray) -> np.ndarray:
+    """The upper half of each 32-bit float: its full range with 8 bits of precision."""
+    return ((values.view(np.uint32) + np.uint32(1 << 15)) >> np.uint32(16)).astype(np.uint16)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
+def train(model: Model, texts: DataFrame, tokens: int) -> None:
+    """Take a Newton step over each share of the texts, until all have taken part. They have so many tokens."""
+    context = texts.sparkSession.sparkContext
+    tasks = max(2 * context.defaultParallelism, tokens // TASK_TOKENS)
+    for number, step in enumerate(STEPS):
+        share = texts.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(len(STEPS))) == number).coalesce(tasks)
+        shared = context.broadcast(model)
+
+        def derive(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            own = shared.value
+            sums = np.zeros(2 * len(own.weights), np.float32)
             for _, data, offsets in chunks(batches):
-                own.gradient_steps(tokenize(data, offsets))
-                seen += len(data)
-            if seen:
-                yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [own.weights.tobytes()]})
-
-        found = parts.mapInArrow(follow, "seen long, weights binary").collect()  # a weight table for each part
-        if found:
-            tables = [np.frombuffer(row["weights"], np.float32).reshape(FEATURE_ROWS, CLASSES) for row in found]
-            model.weights = np.average(tables, 0, [row["seen"] for row in found]).astype(np.float32)
+                own.add_gradient(tokenize(data, offsets), sums)
+            for block in range(0, len(own.weights), BLOCK):
+                some = sums[2 * block : 2 * (block + BLOCK)]
+                if some.any():
+                    yield pa.RecordBatch.from_pydict({"block": [block], "sums": [packed(some).tobytes()]})
+
+        def add(batches: Iterator[pa.RecordBatch], step=step) -> Iterator[pa.RecordBatch]:
+            held: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums"), strict=True):
+                    held[block] = held.get(block, 0) + unpacked(sums.as_buffer())
+            for block, sums in held.items():
+                yield pa.RecordBatch.from_pydict({"block": [block], "change": [newton_step(sums, step).tobytes()]})
+
+        found = share.mapInArrow(derive, "block long, sums binary").repartition("block").mapInArrow(add, "block long, change binary")
+        changes = found.toArrow()  # one table, whatever the number of tasks
+        for block, change in zip(changes.column("block").to_pylist(), changes.column("change"), strict=True):
+            model.weights[block : block + BLOCK] += np.frombuffer(change.as_buffer(), np.float32)
         shared.unpersist()
 
 
@@ -188,14 +274,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     # At most FREQUENT_WORDS rows reach the driver, as Arrow columns.
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     word, suffix, n = (top.column(name).to_numpy() for name in ("word", "suffix", "n"))
-    model = Model(word.view(np.uint64), suffix, n)
     least = (int(n[-1]), int(word[-1])) if len(n) == FREQUENT_WORDS else (0, 0)
     rare = counts.filter((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1])))
     rare_total, rare_once = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") == 1, 1))).first()
+    model = Model(word.view(np.uint64), suffix, n, distinct - len(n), rare_total)
     if not rare_total:  # every word is frequent: only words never seen are left
         rare_once = rare_total = 1
     unseen = (rare_once + 0.5) / (rare_total + 1)
-    train(model, chosen_rows(training.select("doc_id", "text"), "doc_id", TRAINING_TEXTS))
+    train(model, training, total)
     inverse = 1 / (total + 0.5 * (distinct + 1))
     shared = spark.sparkContext.broadcast(model)
     base = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -204,33 +290,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         own = shared.value
         for part, data, offsets in chunks(batches):
             tokens = tokenize(data, offsets)
-            place, kind = own.classes(tokens)
-            rows, gain = own.features(tokens, kind), np.empty(len(kind))
-            for i in range(0, len(kind), TOKENS):
-                chance = own.chances(rows[i : i + TOKENS])
-                gain[i : i + TOKENS] = np.log10(np.maximum(chance[np.arange(len(chance)), kind[i : i + TOKENS]], 1e-30))
-            known = place != NONE
-            seen = np.where(known, own.counts[np.where(known, place, 0)], 1) if len(own.counts) else np.ones(len(kind))
-            plain = np.where(known, np.log10((seen + 0.5) * inverse), 0.0)
-            gain += np.where(known, np.log10(seen / own.mass[kind]), 0.0)
+            place, gain, tail = own.score(tokens)
+            known = place < len(own.counts)
+            plain = np.where(known, np.log10((np.append(own.counts, 0)[place] + 0.5) * inverse), 0.0)
             begin = tokens.first[:-1]
             sums = [np.add.reduceat(x, begin) for x in (known.astype(np.int64), plain, gain)]
             ends = np.concatenate([[0], np.cumsum(~known)])[tokens.first]
-            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.word[~known].view(np.int64)))
+            rest = pa.StructArray.from_arrays([pa.array(tokens.word[~known].view(np.int64)), pa.array(tail[~known])], ["word", "path"])
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)
             kept = [name for name in part.schema.names if name != "text"]
             columns = [*(part.column(name) for name in kept), pa.array(np.diff(tokens.first)), *map(pa.array, sums), others]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "n_tokens", "_known", "_base", "_score", "_rare"])
 
     kept = base.drop("text").withColumn("_row", F.monotonically_increasing_id())
-    schema = kept.select("*", *(F.lit(0).cast(t).alias(name) for name, t in (("n_tokens", "long"), ("_known", "long"), ("_base", "double"), ("_score", "double"))), F.array(F.lit(0).cast("long")).alias("_rare")).schema
+    schema = kept.select("*", *(F.lit(0).cast(t).alias(name) for name, t in (("n_tokens", "long"), ("_known", "long"), ("_base", "double"), ("_score", "double"))), F.array(F.struct(F.lit(0).cast("long").alias("word"), F.lit(0.0).alias("path"))).alias("_rare")).schema
     partly = written(base.withColumn("_row", F.monotonically_increasing_id()).select(*kept.columns, "text").mapInArrow(score, schema), "partly-scored")
-    looked = partly.select("_row", F.explode("_rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("times")).join(rare, "word", "left")
+    # Words whose hashes begin alike share the end of their path by their counts.
+    path = Window.partitionBy(F.shiftrightunsigned("word", 64 - model.bits))
+    rare = rare.select("word", "n", F.sum("n").over(path).alias("alike"))
+    looked = partly.select("_row", F.inline("_rare")).groupBy("_row", "word").agg(F.count("*").alias("times"), F.sum("path").alias("path"))
+    looked = looked.join(rare, "word", "left")
     c = F.coalesce("n", F.lit(0))
-    share = F.when(c > 0, (1 - unseen) * c / rare_total).otherwise(unseen)
+    gain = F.when(c > 0, F.col("path") + F.col("times") * F.log10((1 - unseen) * c / F.col("alike"))).otherwise(F.col("times") * math.log10(unseen))
     tail = looked.groupBy("_row").agg(
         F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("more"),
         F.sum(F.col("times") * F.log10((c + 0.5) * inverse)).alias("plain"),
-        F.sum(F.col("times") * F.log10(share)).alias("gain"),
+        F.sum(gain).alias("gain"),
     )
     zero = F.lit(0)
     return partly.join(tail, "_row", "left").select(
