@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs elsewhere too; characters cut in half go as well."""
-    cut = repeated_text.remove_repeated_text(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept"))
+    cut = repeated_text.remove_repeated_text(docs, characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

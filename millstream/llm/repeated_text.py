@@ -13,9 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.llm.repeats import covered, repeated_stretches, spans
@@ -37,14 +36,14 @@ class RunLengthIndex:
         padded = np.concatenate([text, np.zeros(4, np.int64)])
         key = padded[:n] << 27 | padded[1 : n + 1] << 18 | padded[2 : n + 2] << 9 | padded[3 : n + 3]
         rank, self.order = self._ranked(key)
-        self.ranks = [(reach, rank)]
+        self.ranks = [(reach, rank.astype(np.int32))]
         # Suffixes are put in order by their first symbols, some more than a match needs.
         while reach < length + max(1, length // 8):
             later = np.zeros(n, np.int64)
             later[: max(0, n - reach)] = rank[reach:]
             rank, self.order = self._ranked(rank * (n + 1) + later)
             reach *= 2
-            self.ranks.append((reach, rank))
+            self.ranks.append((reach, rank.astype(np.int32)))
         self.reach = reach
         before = np.where(self.order == 0, -1, text[self.order - 1])
         self.run_starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
@@ -120,8 +119,19 @@ def mark_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return repeated_stretches(docs, length, gram, hashes, lambda contents, sizes: repeated_windows(contents, sizes, length))
 
 
-def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add kept (the remaining bytes), n_bytes, n_removed and n_spans to docs; columns of these names are replaced."""
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Marks of removed bytes, spread to all bytes of a character that loses one."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    cut = np.zeros(character[-1] + 1, bool)
+    cut[character[gone]] = True
+    return cut[character]
+
+
+def remove_repeated_text(docs: DataFrame, length: int = LENGTH, characters: bool = False) -> DataFrame:
+    """Add kept (the remaining bytes), n_bytes, n_removed and n_spans to docs; columns of these names are replaced.
+
+    With `characters`, a character that loses a byte goes as a whole, so that what is kept is text.
+    """
     base = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "stretches")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +140,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept, removed, runs = [], [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 own = gone[a:b]
+                if characters and own.any():
+                    own = whole_characters(data[a:b], own)
                 kept.append(data[a:b][~own].tobytes())
                 removed.append(int(own.sum()))
                 runs.append(len(spans(own)[0]))
@@ -142,16 +154,6 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return mark_repeated_text(base, length).mapInArrow(cut, schema)
 
 
-def whole_characters(data: str) -> Column:
-    """A column of UTF-8 bytes as text, without the parts of characters that were cut."""
-
-    @F.pandas_udf("string")
-    def decoded(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda part: bytes(part).decode("utf-8", "ignore"), na_action="ignore")
-
-    return decoded(F.col(data))
-
-
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur elsewhere too."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -10,6 +10,7 @@ Matching is exact up to 64-bit hashes of whole runs and documents.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ INDEX_BYTES = 1 << 19
 NAME_BYTES = 1 << 20
 #: Bytes of text whose windows are named at once: few, so that the arrays stay in the processor's cache.
 NAMED_BYTES = 1 << 18
+#: Longer runs go by a digest of their content: long ones can be built to share a span hash.
+HASHED_LENGTH = 256
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc = np.minimum) -> np.ndarray:
@@ -91,11 +94,16 @@ def repeated_stretches(
 
     def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in chunks(batches, max_bytes=NAMED_BYTES):
-            grams, first, span, _ = hashes(data, offsets)
+            grams, first, span, text_of = hashes(data, offsets)
             doc, begin, count, name, repeats = runs(grams, first, window, gram)
+            end = begin + count + window - 1
+            content = span(begin, end)
+            long = np.flatnonzero(end - begin > HASHED_LENGTH)
+            for i, text in zip(long.tolist(), text_of(begin[long], end[long]), strict=True):
+                content[i] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little")
             yield pa.RecordBatch.from_pydict({
                 "name": name.view(np.int64),
-                "content": span(begin, begin + count + window - 1).view(np.int64),
+                "content": content.view(np.int64),
                 "key": part.column("key").take(pa.array(doc)),
                 "start": (begin - first[doc]).astype(np.int64),
                 "size": count.astype(np.int64),
