@@ -20,9 +20,12 @@ from millstream.llm.language_id import fold
 from millstream.llm.tables import chosen_rows
 from millstream.llm.text import SpanHasher, chunks, word_spans
 
-#: Labelled documents, and lines of each, that the field learns from at most.
+#: Labelled documents that the field learns from at most.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_LINES = 200
+#: Of a longer one it takes so many blocks of consecutive lines, spread evenly from its first line to its last.
+BLOCKS, BLOCK_LINES = 5, 20
+#: Bytes of text whose lines are described at once; very short lines take over 100 times as much.
+LINES_BYTES = 1 << 20
 #: Steps of gradient descent, and the weight of the squared weights.
 STEPS, RIDGE = 200, 1e-4
 
@@ -67,7 +70,7 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
         (length - count) / np.maximum(1, count) / 20,
         count == 0,
     ]
-    return spread(np.stack(columns, 1)), length, first
+    return spread(np.stack(columns, 1).astype(np.float32)), length, first
 
 
 def spread(values: np.ndarray) -> np.ndarray:
@@ -77,10 +80,33 @@ def spread(values: np.ndarray) -> np.ndarray:
 
 def with_neighbours(features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Features of the line before, the line, the line after (zeros outside the text), and a constant."""
-    before, after = np.zeros_like(features), np.zeros_like(features)
-    before[1:], after[:-1] = features[:-1], features[1:]
-    before[first[:-1]], after[first[1:] - 1] = 0, 0
-    return np.concatenate([before, features, after, np.ones((len(features), 1))], 1)
+    n, width = features.shape
+    out = np.zeros((n, 3 * width + 1), np.float32)
+    out[1:, :width], out[:, width : 2 * width], out[:-1, 2 * width : -1] = features[:-1], features, features[1:]
+    out[first[:-1], :width], out[first[1:] - 1, 2 * width : -1], out[:, -1] = 0, 0, 1
+    return out
+
+
+def line_scores(features: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What `with_neighbours(features, first) @ weights` gives, without copies of the features."""
+    before, own, after = (features @ part for part in weights[:-1].astype(np.float32).reshape(3, -1))
+    total = own + weights[-1]
+    inside = np.ones(len(features), bool)
+    inside[first[:-1]] = False
+    at = np.flatnonzero(inside)
+    total[at] += before[at - 1]
+    total[at - 1] += after[at]
+    return total
+
+
+def training_blocks(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of texts to learn from: each block's text, first line and end. Short texts are one block."""
+    size = np.diff(first)
+    long = size > BLOCKS * BLOCK_LINES
+    text = np.repeat(np.arange(len(size)), np.where(long, BLOCKS, 1))
+    number = np.arange(len(text)) - np.searchsorted(text, text)
+    begin = first[text] + number * (size[text] - BLOCK_LINES) // (BLOCKS - 1)
+    return text, begin, np.where(long[text], begin + BLOCK_LINES, first[text + 1])
 
 
 def marginals(scores: np.ndarray, follow: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +140,20 @@ def marginals(scores: np.ndarray, follow: np.ndarray, first: np.ndarray) -> tupl
     return both[:, 1] / both.sum(1), pairs
 
 
-def train(features: np.ndarray, first: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit line weights and transition weights by gradient ascent (Adam) on the labels' likelihood."""
-    inputs, size = with_neighbours(features, first), np.diff(first)
+def train(inputs: np.ndarray, first: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit line weights and transition weights by gradient ascent (Adam) on the labels' likelihood.
+
+    inputs has each line's features with those of its neighbours; first, where each block of lines begins.
+    """
+    size = np.diff(first)
     target = np.repeat(good, size).astype(float)
     held = np.zeros((2, 2))
     for label in (0, 1):
         held[label, label] = (size[good == label] - 1).sum()
     weights, moment, square = (np.zeros(inputs.shape[1] + 4) for _ in range(3))
     for step in range(1, STEPS + 1):
-        chance, pairs = marginals(inputs @ weights[:-4], weights[-4:].reshape(2, 2), first)
-        slope = np.concatenate([inputs.T @ (target - chance), (held - pairs).ravel()]) / len(inputs) - RIDGE * weights
+        chance, pairs = marginals(inputs @ weights[:-4].astype(np.float32), weights[-4:].reshape(2, 2), first)
+        slope = np.concatenate([(target - chance).astype(np.float32) @ inputs, (held - pairs).ravel()]) / len(inputs) - RIDGE * weights
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights += 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return weights[:-4], weights[-4:].reshape(2, 2)
@@ -140,17 +169,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] | N
     usable = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in chunks(batches):
+        for part, data, offsets in chunks(batches, max_bytes=LINES_BYTES):
             features, _, first = line_features(data, offsets)
-            ends = np.minimum(first[1:], first[:-1] + TRAINING_LINES)
-            own = [features[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1], ends, strict=True)]
-            yield pa.RecordBatch.from_pydict({"quality": part.column("quality").cast("int64"), "size": ends - first[:-1], "features": own})
+            text, begin, end = training_blocks(first)
+            around = with_neighbours(features, first)
+            own = [around[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({"quality": part.column("quality").cast("int64").take(pa.array(text)), "size": end - begin, "features": own})
 
     rows = usable.mapInArrow(extract, "quality long, size long, features binary").toPandas()
     if rows.empty:
         return None
-    features = np.concatenate([np.frombuffer(f, np.float32).reshape(n, -1) for f, n in zip(rows["features"], rows["size"], strict=True)])
-    return train(features.astype(float), np.cumsum([0, *rows["size"]]), rows["quality"].to_numpy())
+    inputs = np.frombuffer(b"".join(rows.pop("features")), np.float32).reshape(int(rows["size"].sum()), -1)
+    return train(inputs, np.cumsum([0, *rows["size"]]), rows["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
@@ -160,11 +190,11 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in chunks(batches):
+        for part, data, offsets in chunks(batches, max_bytes=LINES_BYTES):
             score = np.full(part.num_rows, 0.5)
             if model:
                 features, length, first = line_features(data, offsets)
-                chance, _ = marginals(with_neighbours(features, first) @ model[0], model[1], first)
+                chance, _ = marginals(line_scores(features, first, model[0]), model[1], first)
                 weight = length + 1.0
                 score = np.add.reduceat(chance * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
             kept = [n for n in part.schema.names if n not in ("score", "predicted")]
