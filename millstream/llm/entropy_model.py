@@ -41,8 +41,8 @@ TASK_TOKENS = 8_000_000
 BLOCK = 1 << 14
 #: Choices in a row whose weights stand side by side, so that they are found with one hash: 2 ** 3 - 1 of 8 places.
 LEVELS = 3
-#: Tokens scored at once.
-TOKENS = 1 << 14
+#: Bytes of text split into tokens, and tokens scored, at once.
+TEXT_BYTES, TOKENS = 1 << 20, 1 << 14
 #: A task hands on its counts when it holds this many different words.
 COUNTED_WORDS = 1_000_000
 
@@ -241,7 +241,7 @@ def train(model: Model, texts: DataFrame, tokens: int) -> None:
         def derive(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own = shared.value
             sums = np.zeros(2 * len(own.weights), np.float32)
-            for _, data, offsets in chunks(batches):
+            for _, data, offsets in chunks(batches, max_bytes=TEXT_BYTES):
                 own.add_gradient(tokenize(data, offsets), sums)
             for block in range(0, len(own.weights), BLOCK):
                 some = sums[2 * block : 2 * (block + BLOCK)]
@@ -288,7 +288,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for part, data, offsets in chunks(batches):
+        for part, data, offsets in chunks(batches, max_bytes=TEXT_BYTES):
             tokens = tokenize(data, offsets)
             place, gain, tail = own.score(tokens)
             known = place < len(own.counts)
