@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 import os
 from collections.abc import Iterator
@@ -267,7 +268,12 @@ class Encoder:
         offsets = np.cumsum([0, *map(len, texts)])
         starts = piece_starts(points, offsets)
         ends = np.append(starts[1:], len(points))[: len(starts)]
-        keys = SpanHasher(points)(starts, ends) | np.uint64(1)
+        keys = SpanHasher(points)(starts, ends)
+        # Long pieces can be built to share a span hash, so they go by a digest of their bytes.
+        for i in np.flatnonzero(ends - starts > MATRIX_WIDTH).tolist():
+            digest = hashlib.blake2b(joined[starts[i] : ends[i]].encode(), digest_size=8).digest()
+            keys[i] = int.from_bytes(digest, "little")
+        keys |= np.uint64(1)
         number = self.known.get(keys)
         if (new := np.flatnonzero(number == NONE)).size:
             fresh, first = np.unique(keys[new], return_index=True)
