@@ -10,6 +10,7 @@ which every executor can reach.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,13 +25,14 @@ from millstream.plans import messages as msg, publish as pub, report as rp
 from millstream.plans.lines import daily_line_summary as summarise_lines
 from millstream.plans.monitoring import ingest_lag, payload_fields
 from millstream.plans.rebuild import rebuild_table
-from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER
+from millstream.schemas import DEFAULT_TOPICS, METRICS, METRICS_SCHEMA, WORKORDER, TopicSpec, all_fields
 from millstream.session import stable, work_folder
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
 from millstream.sinks.ndjson import read_ndjson, write_ndjson
 from millstream.sinks.topics import read_topic_log, write_topic_log
 from millstream.sources.database import load_database
-from millstream.streaming.ingest import TopicSource, ingest_available, read_landed
+from millstream.sources.files import dataset_names
+from millstream.streaming.ingest import TopicSource, ingest_available, read_landed, validate_topics
 
 METRICS_TABLE = "sensor_metrics"
 WORKORDER_TABLE = "work_orders"
@@ -59,16 +61,18 @@ def production_report(spark: SparkSession, folder: str) -> DataFrame:
     The report is computed once, kept in the checkpoint folder, exported and
     returned.
     """
+    started = time.time()
     work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
     report = stable(rp.production_report(work_orders, metrics))
-    write_report_csv(report, work_folder(spark, "report"))
+    write_report_csv(report, work_folder(spark, "report"), started)
     return report
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as per-product CSVs and read the run folder back."""
+    started = time.time()
     work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
-    run_dir = write_report_csv(rp.production_report(work_orders, metrics), work_folder(spark, "report"))
+    run_dir = write_report_csv(rp.production_report(work_orders, metrics), work_folder(spark, "report"), started)
     return read_report_csv(spark, run_dir)
 
 
@@ -224,6 +228,12 @@ def malformed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return msg.malformed_payloads(envelopes)
 
 
+def recover_lost_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose fields the ingest loses or misreads, with the fields as their senders meant them."""
+    (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
+    return msg.recovered_fields(envelopes).select("topic", "partition", "offset", "id", "val", "time", "product", "production")
+
+
 def republished_messages(spark: SparkSession, folder: str) -> DataFrame:
     (envelopes,) = _tables(spark, folder, MESSAGES_TABLE)
     return republished(envelopes)
@@ -271,19 +281,35 @@ def republish_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_database(spark: SparkSession, database: str, report_root: str) -> DataFrame:
     """Report over a landed database (tables ``metrics`` and ``workorder``) and export it."""
+    started = time.time()
     tables = load_database(spark, database)
     report = stable(rp.production_report(tables[WORKORDER.name], tables[METRICS.name]))
-    write_report_csv(report, report_root)
+    write_report_csv(report, report_root, started)
     return report
 
 
-def land_topics(spark: SparkSession, log_root: str) -> str:
+def land_topics(spark: SparkSession, log_root: str, topics=DEFAULT_TOPICS) -> str:
     """Land every message of the topic log into a new database; returns its path."""
     database = work_folder(spark, "database")
-    ingest_available(spark, TopicSource(log_root=log_root), database, work_folder(spark, "checkpoints"))
+    ingest_available(spark, TopicSource(log_root=log_root), database, work_folder(spark, "checkpoints"), topics)
     return database
 
 
+def land_datasets(spark: SparkSession, source_folder: str, topics: tuple[TopicSpec, ...]) -> DataFrame:
+    """Publish every dataset of a source folder to its topic and land each topic under its declared schema.
+
+    Returns the rows of all tables.  Nothing is published unless every dataset has a schema.
+    """
+    declared = {spec.name for spec in validate_topics(topics)}
+    undeclared = [name for name in dataset_names(spark, source_folder) if name not in declared]
+    if undeclared:
+        raise ValueError(f"no schema is declared for the datasets {undeclared}")
+    all_fields(topics)  # shared fields must agree before anything is written
+    log_root = work_folder(spark, "topics")
+    pub.publish_datasets(spark, source_folder, log_root, topics)
+    return read_landed(spark, land_topics(spark, log_root, topics), topics)
+
+
 def feed_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Relay the record feed to topics, then land the topics as the two tables."""
     (feed,) = _tables(spark, folder, FEED_TABLE)

@@ -64,8 +64,16 @@ SOURCE_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# Both topics' payload columns side by side, the shape of a combined landing.
-LANDED_COLUMNS = ("id", "val", "time", "product", "production")
+
+def all_fields(topics=DEFAULT_TOPICS) -> T.StructType:
+    """The fields of all topics side by side; topics that share a field must give it one type."""
+    fields: dict[str, T.StructField] = {}
+    for spec in topics:
+        for field in spec.schema.fields:
+            known = fields.setdefault(field.name, field)
+            if known.dataType != field.dataType:
+                raise ValueError(f"field {field.name!r} of topic {spec.name!r} has another type than in an earlier topic")
+    return T.StructType(list(fields.values()))
 
 
 def topic_spec(name: str, topics=DEFAULT_TOPICS) -> TopicSpec:

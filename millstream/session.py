@@ -53,6 +53,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder, which has to exist."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isFile()]
+
+
 def has_entries(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder holding at least one file or folder."""
     fs, p = _fs(spark, path)

@@ -6,11 +6,11 @@ feed's schema, the other feed's columns left NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millstream.operators.filters import drop_blank_lines
-from millstream.plans.messages import payload_columns
+from millstream.plans.messages import with_payload
 from millstream.schemas import DEFAULT_TOPICS
 from millstream.sources.topics import FILE_AGE
 
@@ -28,9 +28,7 @@ def stream_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int =
 
 
 def decode_feed(lines: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
-    records = drop_blank_lines(lines).select(
-        "line_no", "feed", *payload_columns(F.col("line"), F.col("feed"), topics)
-    )
+    records = with_payload(drop_blank_lines(lines).select("line_no", "feed", "line"), "line", "feed", topics, raw_controls=True)
     return records.select("line_no", "feed", "id", "val", "product", "production", "time")
 
 

@@ -32,6 +32,9 @@ CASES = [
     ('{"id":1.5,"val":1.5}', (None, 1.5, None)),
     ('{"id":1,"val":"1.5","time":1704067200}', (1, None, T0)),
     ('{"id":1,"val":NaN,"time":1704067200}', (1, "NaN", T0)),
+    ('{"id":1,"val":"NaN","time":1704067200.0}', (1, "NaN", None)),
+    ('{"id":1,"val":"inf","time":true}', (1, None, None)),
+    ('{"id":1,"val":-Infinity,"time":[1]}', (1, -math.inf, None)),
     ('{"id":1,"val":1e999}', (1, math.inf, None)),
     ('{"id":1,"val":16777217,"time":1704067200}', (1, 16777216.0, T0)),
     ('{"id":1,"extra":2}', (1, None, None)),
