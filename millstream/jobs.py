@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from millstream.functions.time import instant_micros
 from millstream.operators.asof import nearest_in_band
 from millstream.operators.duplicates import repeated_rows, republished
+from millstream.operators.faults import faulty_readings as find_faulty
 from millstream.operators.filters import key_filter, time_band_filter
 from millstream.operators.gaps import silent_gaps
 from millstream.operators.stats import pearson_by_key
@@ -188,6 +189,12 @@ def repeated_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return m.unionByName(w)
 
 
+def faulty_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor readings that are not finite or far from their sensor's usual level."""
+    (metrics,) = _tables(spark, folder, METRICS_TABLE)
+    return find_faulty(metrics)
+
+
 def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every silence of more than 24 hours of a sensor, including silence that still lasts."""
     (metrics,) = _tables(spark, folder, METRICS_TABLE)

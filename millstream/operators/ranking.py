@@ -56,8 +56,11 @@ def number_within(
     in some order.
     """
     group_order = [F.col(g).asc_nulls_first() for g in groups]
+    # The last sort key deals equal rows over several slices too.
     sliced = (
-        df.orderBy(*group_order, *order)
+        df.withColumn("_row", F.monotonically_increasing_id())
+        .orderBy(*group_order, *order, "_row")
+        .drop("_row")
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )

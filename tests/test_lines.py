@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from millstream.operators.faults import faulty_readings
 from millstream.operators.gaps import silent_gaps
 from millstream.plans.lines import daily_line_summary
 from millstream.plans.rebuild import rebuild_table
@@ -79,3 +80,20 @@ def test_rebuilt_table(spark, scratch):
     assert spark_rows(again) == spark_rows(first)
     empty = rebuild_table(landed.limit(0), "id", f"{scratch}/empty")
     assert spark_rows(empty) == {}
+
+
+def test_faulty_readings(spark):
+    nan, inf = float("nan"), float("inf")
+    steady = [(1, float(v), float(i)) for i, v in enumerate([5, 6, 7, 8, 9, 10, 11, 12, 13])]  # usual 9, then 10
+    rows = steady + [(1, 500.0, 50.0), (1, 500.0, 50.0), (1, nan, 51.0), (1, nan, 51.0), (1, None, 52.0), (1, 900.0, None), (None, 900.0, 1.0)]
+    rows += [(2, 0.0, float(i)) for i in range(9)] + [(2, -0.0, 3.0), (2, 0.25, 70.0)]  # spread 0
+    rows += [(3, 1.0, float(i)) for i in range(8)] + [(3, 99.0, 9.0)]  # too few readings to judge
+    rows += [(4, -inf, 1.0)]
+    found = faulty_readings(_at(spark, rows, "id int, val float, time double"))
+    assert spark_rows(found) == {
+        (1, 500.0, 50 * HOUR, "far_off", 9.0, 2.0): 1,
+        (1, "NaN", 51 * HOUR, "not_finite", 9.0, 2.0): 1,
+        (2, 0.25, 70 * HOUR, "far_off", 0.0, 0.0): 1,
+        (4, -inf, HOUR, "not_finite", None, None): 1,
+    }
+    assert spark_rows(faulty_readings(found.limit(0))) == {}
