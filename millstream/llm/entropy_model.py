@@ -116,6 +116,11 @@ def split(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, odds
 
 
+def salted(nodes: np.ndarray) -> np.ndarray:
+    """An odd factor for each node, which tells its weights from those of the others."""
+    return mix(nodes.astype(np.uint64)) | np.uint64(1)
+
+
 class Model:
     """Frequent words with their counts, the tree of classes, and the weights of the features."""
 
@@ -133,6 +138,7 @@ class Model:
         self.leaf = np.zeros(len(words) + 1, np.int32)
         self.leaf[order] = np.arange(1, len(words) + 1)
         self.below, self.odds = split(np.append(max(rare_total, 1), counts[order]))
+        self.salts = salted(np.arange(len(self.odds)))
         self.bits = max(1, int(rare).bit_length())
         self.size = max(20, (2 * (len(words) + rare)).bit_length())
         self.weights = np.zeros(1 << self.size, np.float32)
@@ -162,7 +168,7 @@ class Model:
         rare, node = np.flatnonzero(leaf == 0), np.full(len(place), self.below[-1])
         while len(on := np.flatnonzero(node)):
             at, node, leaf = at[on], node[on], leaf[on]
-            rows, step = self.rows(features[:, at], node), np.ones(len(at), np.int64)
+            rows, step = self.rows(features[:, at], self.salts[node]), np.ones(len(at), np.int64)
             for _ in range(LEVELS):
                 right = leaf >= node
                 yield at, rows + step, right, self.odds[node], False
@@ -171,14 +177,15 @@ class Model:
         path = (word[rare] >> np.uint64(64 - self.bits)).astype(np.int64) | 1 << self.bits
         for left in range(self.bits, 0, -1) if len(rare) else ():
             if (self.bits - left) % LEVELS == 0:
-                rows, step = self.rows(features[:, rare], -(path >> left)), np.ones(len(rare), np.int64)
+                rows, step = self.rows(features[:, rare], salted(-(path >> left))), np.ones(len(rare), np.int64)
             right = (path >> (left - 1) & 1).astype(bool)
             yield rare, rows + step, right, np.float32(0), True
             step = 2 * step + right
 
-    def rows(self, features: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Where the weights of each feature for the choices from a node on begin."""
-        row = features * (mix(node.astype(np.uint64)) | np.uint64(1)) >> np.uint64(64 - self.size + LEVELS)
+    def rows(self, features: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Where the weights of each feature for the choices from a node on begin, given the nodes' salts."""
+        row = features * salts
+        row >>= np.uint64(64 - self.size + LEVELS)
         return row.view(np.int64) << LEVELS
 
     def batches(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -193,15 +200,16 @@ class Model:
     def add_gradient(self, tokens: Tokens, sums: np.ndarray) -> None:
         """Add each weight's first and second derivative over some texts.
 
-        In sums, each row of weights has its first derivatives and right after them, in the same cache line, the second.
+        sums has one complex number a weight, with the first derivative as its real part and the second as the other, so
+        that both are added at once.
         """
         for some, place, features in self.batches(tokens):
             for _, rows, right, odds, _ in self.choices(features, tokens.word[some], place):
                 chance = 1 / (1 + np.exp(-odds - self.weights.take(rows).sum(0)))
-                error, spread = right - chance, chance * (1 - chance)
-                for row in rows + (rows & -(1 << LEVELS)):
-                    np.add.at(sums, row, error)
-                    np.add.at(sums, row + (1 << LEVELS), spread)
+                slopes = np.empty(len(chance), np.complex64)
+                slopes.real, slopes.imag = right - chance, chance * (1 - chance)
+                for row in rows:
+                    np.add.at(sums, row, slopes)
 
     def score(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's place, the log10 probability of its leaf, and that of its hash among rare words."""
@@ -210,15 +218,15 @@ class Model:
             places[some] = place
             for at, rows, right, odds, rare in self.choices(features, tokens.word[some], place):
                 total = odds + self.weights.take(rows).sum(0)
-                loss = np.log(1 + np.exp(np.minimum(np.where(right, -total, total), 80)))
-                (tail if rare else gain)[some][at] -= loss / np.float32(math.log(10))
+                np.negative(total, out=total, where=right)
+                loss = np.log(1 + np.exp(np.minimum(total, 80, out=total), out=total), out=total)
+                (tail if rare else gain)[some][at] -= loss * np.float32(1 / math.log(10))
         return places, gain, tail
 
 
 def newton_step(sums: np.ndarray, step: float) -> np.ndarray:
     """How far to move each weight."""
-    first, second = np.moveaxis(sums.reshape(-1, 2, 1 << LEVELS), 1, 0)
-    return (step * first / (second + PRIOR)).astype(np.float32).ravel()
+    return (step * sums[::2] / (sums[1::2] + PRIOR)).astype(np.float32)
 
 
 def packed(values: np.ndarray) -> np.ndarray:
@@ -240,11 +248,11 @@ def train(model: Model, texts: DataFrame, tokens: int) -> None:
 
         def derive(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own = shared.value
-            sums = np.zeros(2 * len(own.weights), np.float32)
+            sums = np.zeros(len(own.weights), np.complex64)
             for _, data, offsets in chunks(batches, max_bytes=TEXT_BYTES):
                 own.add_gradient(tokenize(data, offsets), sums)
             for block in range(0, len(own.weights), BLOCK):
-                some = sums[2 * block : 2 * (block + BLOCK)]
+                some = sums[block : block + BLOCK].view(np.float32)
                 if some.any():
                     yield pa.RecordBatch.from_pydict({"block": [block], "sums": [packed(some).tobytes()]})
 
