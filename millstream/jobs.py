@@ -22,8 +22,7 @@ from millstream.operators.faults import faulty_readings as find_faulty
 from millstream.operators.filters import key_filter, time_band_filter
 from millstream.operators.gaps import silent_gaps
 from millstream.operators.stats import pearson_by_key
-from millstream.plans import messages as msg, publish as pub, report as rp
-from millstream.plans.lines import daily_line_summary as summarise_lines
+from millstream.plans import lines, messages as msg, publish as pub, report as rp
 from millstream.plans.monitoring import ingest_lag, payload_fields
 from millstream.plans.rebuild import rebuild_table
 from millstream.schemas import DEFAULT_TOPICS, METRICS, METRICS_SCHEMA, WORKORDER, TopicSpec, all_fields
@@ -204,7 +203,19 @@ def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def daily_line_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Production, counter resets and sensor readings of every line and UTC day."""
     work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
-    return summarise_lines(work_orders, metrics)
+    return lines.daily_line_summary(work_orders, metrics)
+
+
+def line_stoppages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period without progress of a production line, with what its sensor read meanwhile."""
+    work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
+    return lines.line_stoppages(work_orders, metrics)
+
+
+def top_correlated_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the three sensors of the plant that go along most closely with its production."""
+    work_orders, metrics = _tables(spark, folder, WORKORDER_TABLE, METRICS_TABLE)
+    return lines.top_correlated_metrics(work_orders, metrics)
 
 
 def rebuild_landed_tables(spark: SparkSession, folder: str) -> DataFrame:

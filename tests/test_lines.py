@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from millstream.operators.faults import faulty_readings
 from millstream.operators.gaps import silent_gaps
-from millstream.plans.lines import daily_line_summary
+from millstream.plans.lines import daily_line_summary, line_stoppages
 from millstream.plans.rebuild import rebuild_table
 from tests.conftest import spark_rows
 
@@ -61,6 +61,34 @@ def test_daily_line_summary(spark):
     }
 
 
+def test_line_stoppages(spark):
+    orders = _at(
+        spark,
+        [
+            (1.0, 5, 10.0), (2.0, 5, 10.0), (2.0, 5, 10.0), (60.0, 5, 10.0),  # over two midnights
+            (60.0, 5, 11.0), (61.0, 5, 11.0), (61.5, 5, float("nan")), (62.0, 5, 9.0),
+            (1.0, 6, 0.0), (2.0, 6, -0.0),  # still lasts, without readings
+            (3.0, 7, 1.0), (None, 7, 1.0), (None, None, None),
+        ],
+        "time double, product int, production float",
+    )
+    readings = _at(
+        spark,
+        [
+            (5, 1.0, 1.0), (5, 5.0, 24.0), (5, 5.0, 24.0), (5, 3.0, 30.0), (5, 9.0, 60.0),  # the last belongs to both
+            (5, 2.0, 60.5), (5, 4.0, 61.0), (5, 8.0, 61.25), (5, 8.0, 0.5), (7, 1.0, 3.0),
+        ],
+        "id int, val float, time double",
+    )
+    assert spark_rows(line_stoppages(orders, readings)) == {
+        (5, HOUR, 60 * HOUR, 10.0, 3, False, 4, 3.0): 1,
+        (5, 60 * HOUR, 61 * HOUR, 11.0, 2, False, 3, 4.0): 1,
+        (6, HOUR, 2 * HOUR, 0.0, 2, True, 0, None): 1,
+    }
+    assert spark_rows(line_stoppages(orders.limit(0), readings)) == {}
+    assert len(spark_rows(line_stoppages(orders, readings.limit(0)))) == 3
+
+
 def test_rebuilt_table(spark, scratch):
     nan = float("nan")
     landed = _at(
