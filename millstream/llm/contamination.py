@@ -5,8 +5,8 @@ one edit for every 16 characters: it is cut into one piece more than that, so at
 unchanged. An Aho-Corasick automaton finds the pieces in one pass over each document, and Myers' bit-parallel
 edit distance, run on all hits of a chunk at once, confirms the passages.
 
-A document holds an item if it holds at least half of the item's passages. Null and empty texts and items match
-nothing. Repeated items and rows each give their own result rows.
+A document holds an item if it holds at least half of the item's passages. Items too short for an edit are found as
+whole words only, in scripts with upper and lower case. Null and empty texts and items match nothing. Repeated items and rows each give their own result rows.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def passages(item: str) -> list[str]:
     return [item[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and after a place are letters (with upper and lower case) or digits."""
+    return 0 < at < len(text) and all(c.isdigit() or c.lower() != c.upper() for c in text[at - 1 : at + 1])
+
+
 class Matcher:
     """Finds the passages of some items in texts."""
 
@@ -63,12 +68,13 @@ class Matcher:
         for piece, own in places.items():
             self.automaton.add_word(piece, own)
         self.automaton.make_automaton()
-        # For each passage and character, the bits at which the passage has the character.
-        self.alphabet = np.unique(np.array([ord(c) for c in set("".join(self.text))], np.uint32))
-        self.bits = np.zeros((len(flat), len(self.alphabet) + 1), np.uint64)
-        for number, (_, passage) in enumerate(flat):
-            codes = np.searchsorted(self.alphabet, np.frombuffer(passage.encode("utf-32-le"), np.uint32))
-            np.bitwise_or.at(self.bits[number], codes, np.uint64(1) << np.arange(len(codes), dtype=np.uint64))
+        # For each character that a passage has, the bits at which it stands there.
+        number = np.repeat(np.arange(len(flat)), self.length)
+        place = np.arange(len(number)) - np.repeat(np.cumsum(self.length) - self.length, self.length)
+        have = number << 21 | np.frombuffer("".join(self.text).encode("utf-32-le"), np.uint32)
+        order = np.argsort(have, kind="stable")
+        self.have, first = np.unique(have[order], return_index=True)
+        self.bits = np.bitwise_or.reduceat(np.uint64(1) << place[order].astype(np.uint64), first) if len(first) else np.zeros(0, np.uint64)
 
     def distances(self, points: np.ndarray, passage: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
         """The smallest edit distance of each passage to any part of its stretch of the text."""
@@ -78,10 +84,9 @@ class Matcher:
         now, best = length.copy(), length.copy()
         for step in range(int(size.max())):
             inside = step < size
-            points_here = points[np.where(inside, begin + step, 0)]
-            code = np.minimum(np.searchsorted(self.alphabet, points_here), len(self.alphabet) - 1)
-            code = np.where(self.alphabet[code] == points_here, code, len(self.alphabet))
-            equal = self.bits[passage, code]
+            wanted = passage << 21 | points[np.where(inside, begin + step, 0)]
+            found = np.minimum(np.searchsorted(self.have, wanted), len(self.have) - 1)
+            equal = np.where(self.have[found] == wanted, self.bits[found], np.uint64(0))
             across = (((equal & plus) + plus) ^ plus) | equal | minus
             up, down = minus | ~(across | plus), plus & across
             now = now + ((up & last) > 0) - ((down & last) > 0)
@@ -95,12 +100,15 @@ class Matcher:
         hits: dict[tuple[int, int, int], None] = {}
         levelled, start, offsets = [], 0, []
         for row, text in enumerate(texts):
-            levelled.append(level(text))
+            text = level(text)
+            levelled.append(text)
             offsets.append(start)
-            for end, own in self.automaton.iter(levelled[-1]) if len(self.text) else ():
+            for end, own in self.automaton.iter(text) if len(self.text) else ():
                 for number, at in own:
-                    hits[row, number, end + 1 - at] = None
-            start += len(levelled[-1])
+                    begin = end + 1 - at
+                    if self.budget[number] or not (inside_word(text, begin) or inside_word(text, end + 1)):
+                        hits[row, number, begin] = None
+            start += len(text)
         if not hits:
             return
         points = np.frombuffer("".join(levelled).encode("utf-32-le"), np.uint32)

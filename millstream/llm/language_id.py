@@ -32,11 +32,11 @@ def gram_counts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edged[1:-1] = points
     before, here, after = edged[:-2], edged[1:-1], edged[2:]
     letter = here > 0
+    # Letters are below 1 << 18, so the top bits can tell the lengths apart.
     grams = np.concatenate([
         here[letter],
-        (here << 21 | after)[letter],
-        (here << 21 | after)[~letter & (after > 0)],
-        (before << 42 | here << 21 | after | 1 << 63 - 1)[letter],
+        (here << 21 | after | 1 << 61)[letter | (after > 0)],
+        (before << 42 | here << 21 | after | 1 << 62)[letter],
     ])
     grams.sort()
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
@@ -66,7 +66,9 @@ def learn_profiles(docs: DataFrame) -> DataFrame:
     known = docs.filter("lang is not null and text is not null").select("text", "lang")
     total = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return total.withColumn("rank", order - 1).filter(F.col("rank") < PROFILE_SIZE).select("lang", "gram", "rank")
+    # A bound on the row number itself lets each task keep its best rows only, before they are shuffled.
+    best = total.withColumn("rank", order).filter(F.col("rank") <= PROFILE_SIZE)
+    return best.select("lang", "gram", (F.col("rank") - 1).alias("rank"))
 
 
 def predict_language(docs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ from millstream.llm.text import SpanHasher, chunks, constants, mix, row_of, sequ
 
 #: Signature slots: a prime, so that any step visits every slot.
 SLOTS = 127
-BANDS, BAND_ROWS = 25, 5
-#: How far an estimated similarity may lie below the asked one; over four standard deviations.
-MARGIN = 0.14
+BANDS, BAND_ROWS = 31, 4
+#: How far an estimated similarity may lie below the asked one; over five standard deviations.
+MARGIN = 0.19
 #: Nodes of a bucket, and shingles of a group, that one task compares at once.
 BUCKET_NODES = 4_000
 GROUP_SHINGLES = 2_000_000
