@@ -128,11 +128,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                     yield result()
         yield result()
 
-    # Candidate blocks are dealt over all tasks, and each task gets all query blocks.
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("other_ids"), F.lit(parts)))
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    pairs = blocks.join(queries, ["width", "part"]).mapInArrow(search, "query_id long, vec_id long, score double")
+    # Each task keeps its candidate blocks and reads all query blocks from their files, so no query is copied or broadcast.
+    met = queries.coalesce(1).hint("shuffle_replicate_nl").join(blocks, "width")
+    pairs = met.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return pairs.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
