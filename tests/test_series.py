@@ -71,3 +71,10 @@ def test_closest_series(spark):
         found = closest_series(table(left), table(right), least=6, block=block)
         assert set(spark_rows(found.select("key", "rnk", "other", "corr", "steps"))) == expected
     assert closest_series(table(left), table({})).count() == 0
+
+
+def test_closest_series_copies_no_series(spark):
+    """Blocks are read where they are needed; copying every series for each block of the other side fills the disks."""
+    series = spark.range(400).selectExpr("id % 40 as key", "id div 40 as step", "double(hash(id)) as value")
+    plan = closest_series(series, series, least=6, block=4)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan and "Broadcast" not in plan
