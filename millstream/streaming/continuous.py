@@ -8,6 +8,10 @@ slots it touches, and those slots are recomputed from the full landed tables
 and replace their partitions of the report table (dynamic partition
 overwrite, so a retried batch writes the same result again).  No row is ever
 dropped for being late.
+
+A refresh reads the landed tables whole, however few rows are new.  So a
+micro-batch takes every file that has arrived since the last one, and a
+backlog costs one refresh instead of one for each of its files.
 """
 
 from __future__ import annotations
@@ -59,19 +63,16 @@ def keep_report_current(
     checkpoint: str,
     trigger: dict | None = None,
     n_slots: int = SLOTS,
-    max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the refresh stream over the two landed tables' folders."""
     new_orders = (
         spark.readStream.schema(WORKORDER_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", FILE_AGE)
         .parquet(work_orders_path)
         .select(F.col("product").alias("key"))
     )
     new_readings = (
         spark.readStream.schema(METRICS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", FILE_AGE)
         .parquet(metrics_path)
         .select(F.col("id").alias("key"))

@@ -142,6 +142,17 @@ def test_continuous_report_matches_batch_report(spark, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_continuous_report_catches_up_in_one_refresh(spark, scratch):
+    orders_dir, readings_dir = f"{scratch}/wo", f"{scratch}/ms"
+    spark.createDataFrame(order_rows(60), WORKORDER_SCHEMA).repartition(5).write.parquet(orders_dir)
+    spark.createDataFrame([(0, 1.0, T0)] * 9, METRICS_SCHEMA).repartition(3).write.parquet(readings_dir)
+    query = continuous.keep_report_current(
+        spark, orders_dir, readings_dir, f"{scratch}/report", f"{scratch}/ck", {"availableNow": True}, n_slots=4
+    )
+    await_all(spark, [query], timeout=300)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(order_rows(60)) + 9]
+
+
 def _log(spark, rows, folder, per_file=1000):
     env = spark.createDataFrame(
         [(b"7", v.encode(), t, 0, i, None, 0) for i, (t, v) in enumerate(rows)],
