@@ -1,7 +1,9 @@
 """Stream a landed record feed (line_no, feed, line) into typed records.
 
 Empty keep-alive lines are dropped; every other line is decoded with its
-feed's schema, the other feed's columns left NULL.
+feed's schema, the other feed's columns left NULL.  A micro-batch is bounded
+by the size of its files, not by their number, so a backlog of many small
+files takes few batches.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from millstream.schemas import DEFAULT_TOPICS
 from millstream.sources.topics import FILE_AGE
 
 FEED_SCHEMA = "line_no bigint, feed string, line string"
+MAX_BYTES_PER_BATCH = 256 * 1024 * 1024
 
 
-def stream_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_feed(spark: SparkSession, feed_dir: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     lines = (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_batch)
         .option("maxFileAge", FILE_AGE)
         .parquet(feed_dir)
     )

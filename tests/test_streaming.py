@@ -13,6 +13,7 @@ from millstream.schemas import METRICS, METRICS_SCHEMA, WORKORDER, WORKORDER_SCH
 from millstream.sinks.topics import write_topic_log
 from millstream.streaming import continuous
 from millstream.streaming.console import monitor_console
+from millstream.streaming.feed import land_feed
 from millstream.streaming.ingest import (
     TopicSource,
     await_all,
@@ -153,6 +154,16 @@ def test_continuous_report_catches_up_in_one_refresh(spark, scratch):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(order_rows(60)) + 9]
 
 
+def test_small_feed_files_share_a_batch(spark, scratch):
+    lines = spark.range(60).selectExpr("id as line_no", "'metrics' as feed", """if(id % 3 = 0, '', '{"id":' || id || '}') as line""")
+    lines.repartition(6).write.parquet(f"{scratch}/feed")
+    query = land_feed(spark, f"{scratch}/feed", f"{scratch}/records", f"{scratch}/ck", {"availableNow": True})
+    await_all(spark, [query], timeout=300)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    landed = spark.read.parquet(f"{scratch}/records").select("line_no", "id").collect()
+    assert sorted(map(tuple, landed)) == [(i, i) for i in range(60) if i % 3]
+
+
 def _log(spark, rows, folder, per_file=1000):
     env = spark.createDataFrame(
         [(b"7", v.encode(), t, 0, i, None, 0) for i, (t, v) in enumerate(rows)],
