@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millstream.plans import publish
 from millstream.schemas import METRICS_SCHEMA
+from millstream.sinks import csv_report
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
 from millstream.sinks.ndjson import read_feeds, read_ndjson, write_feeds, write_ndjson
 from millstream.sinks.topics import read_topic_log
@@ -140,3 +141,22 @@ def test_csv_report_round_trip(spark, scratch):
     assert spark_rows(back) == spark_rows(report.drop("peak_time", "diff"))
     folders = sorted(os.listdir(run_dir))
     assert "product=1" in folders and any("__HIVE_DEFAULT_PARTITION__" in f for f in folders)
+
+
+def test_csv_report_is_one_file_per_product(spark, scratch, monkeypatch):
+    t = datetime(2024, 1, 10, 5, tzinfo=timezone.utc)
+    report = spark.createDataFrame(
+        [(p, r, None if r == 2 else p, [2.5, float("nan"), float("-inf")][r - 1], t) for p in (None, -1, 7) for r in (3, 1, 2)],
+        "product int, rnk int, id bigint, value double, time timestamp",
+    )
+    run_dir = write_report_csv(report, os.path.join(scratch, "mounted"))
+    assert os.listdir(os.path.join(run_dir, "product=7")) == ["report.csv"]
+    with open(os.path.join(run_dir, "product=7", "report.csv")) as lines:
+        assert [line.split(",")[0].strip() for line in lines] == ["rnk", "1", "2", "3"]
+    assert spark_rows(read_report_csv(spark, run_dir)) == spark_rows(report)
+    # Stores that aren't mounted get the same rows from Spark's writer, and either reader reads both.
+    monkeypatch.setattr(csv_report, "mounted_path", lambda *_: None)
+    assert spark_rows(read_report_csv(spark, run_dir)) == spark_rows(report)
+    stored = write_report_csv(report, os.path.join(scratch, "stored"))
+    monkeypatch.undo()
+    assert spark_rows(read_report_csv(spark, stored)) == spark_rows(report)
