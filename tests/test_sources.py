@@ -153,7 +153,9 @@ def test_csv_report_is_one_file_per_product(spark, scratch, monkeypatch):
     assert os.listdir(os.path.join(run_dir, "product=7")) == ["report.csv"]
     with open(os.path.join(run_dir, "product=7", "report.csv")) as lines:
         assert [line.split(",")[0].strip() for line in lines] == ["rnk", "1", "2", "3"]
-    assert spark_rows(read_report_csv(spark, run_dir)) == spark_rows(report)
+    back = read_report_csv(spark, run_dir)
+    assert spark_rows(back) == spark_rows(report)
+    assert back.inputFiles() == []  # the Spark driver holds no list of a file for each product
     # Stores that aren't mounted get the same rows from Spark's writer, and either reader reads both.
     monkeypatch.setattr(csv_report, "mounted_path", lambda *_: None)
     assert spark_rows(read_report_csv(spark, run_dir)) == spark_rows(report)
