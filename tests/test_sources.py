@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from millstream import jobs
 from millstream.plans import publish
 from millstream.schemas import METRICS_SCHEMA
 from millstream.sinks import csv_report
 from millstream.sinks.csv_report import read_report_csv, write_report_csv
 from millstream.sinks.ndjson import read_feeds, read_ndjson, write_feeds, write_ndjson
-from millstream.sinks.topics import read_topic_log
+from millstream.sinks.topics import read_topic_log, write_topic_log
 from millstream.sources import files
 from millstream.sources.database import load_database, schema_listing
 from tests.conftest import spark_rows
@@ -162,3 +163,17 @@ def test_csv_report_is_one_file_per_product(spark, scratch, monkeypatch):
     stored = write_report_csv(report, os.path.join(scratch, "stored"))
     monkeypatch.undo()
     assert spark_rows(read_report_csv(spark, stored)) == spark_rows(report)
+
+
+def test_landed_tables_are_published_in_one_go(spark, scratch, monkeypatch):
+    t = datetime(2024, 1, 10, 5, 0, 0, 123456, tzinfo=timezone.utc)
+    metrics = spark.createDataFrame([(1, 2.5, t), (1, 2.5, t), (None, float("nan"), None)], "id int, val float, time timestamp")
+    orders = spark.createDataFrame([(t, 1, 3.5), (None, None, None)], "time timestamp, product int, production float")
+    metrics.write.parquet(os.path.join(scratch, "sensor_metrics"))
+    orders.write.parquet(os.path.join(scratch, "work_orders"))
+    writes = []
+    monkeypatch.setattr(jobs, "write_topic_log", lambda *args, **named: writes.append(args) or write_topic_log(*args, **named))
+    back = jobs.republish_landed_tables(spark, scratch)
+    assert len(writes) == 1  # a second write would read the whole log again for its next offset
+    assert spark_rows(back.where("topic = 'metrics'").select("id", "val", "time")) == spark_rows(metrics)
+    assert spark_rows(back.where("topic = 'workorder'").select("time", "product", "production")) == spark_rows(orders)
