@@ -21,6 +21,7 @@ from millstream.streaming.ingest import (
     read_landed,
     start_ingest,
 )
+from millstream.streaming.logs import cheap_logs
 from tests.conftest import spark_rows
 
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -70,6 +71,18 @@ def test_restart_lands_only_new_messages(spark, scratch):
     assert landed.count() == 350 and landed.select("val").distinct().count() == 350
 
 
+def test_log_settings_last_for_the_run_and_keep_the_users_own(spark, scratch):
+    delay, manager = "spark.sql.streaming.fileSink.log.cleanupDelay", "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.set(delay, "2m")
+    try:
+        with cheap_logs(spark, f"{scratch}/ck"):
+            assert spark.conf.get(delay) == "2m"  # the user's own
+            assert spark.conf.get(manager).endswith("FileSystemBasedCheckpointFileManager")
+        assert spark.conf.get(delay) == "2m" and spark.conf.get(manager, None) is None
+    finally:
+        spark.conf.unset(delay)
+
+
 def test_fresh_checkpoint_over_table_is_refused(spark, scratch):
     log_root = os.path.join(scratch, "topics")
     publish(spark, log_root, metric_rows(20), order_rows(5))
