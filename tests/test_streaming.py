@@ -2,10 +2,12 @@
 
 import glob
 import os
+import threading
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from millstream.plans import report as rp
 from millstream.plans.publish import table_messages
@@ -58,6 +60,40 @@ def test_batches_are_capped_and_complete(spark, scratch):
     assert all(spark.read.parquet(f"{scratch}/db/metrics/{f}").count() <= 10_000 for f in files)
 
 
+def test_batch_sizes_do_not_wait_for_slow_listeners(spark, scratch):
+    released = threading.Event()
+
+    class Slow(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            released.wait(90)
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    publish(spark, f"{scratch}/log", metric_rows(130), order_rows(5))
+    publish(spark, f"{scratch}/log", metric_rows(20), [])
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    slow = Slow()
+    spark.streams.addListener(slow)
+    spark.conf.set(kept, 1)
+    try:
+        run = ingest_available(spark, TopicSource(f"{scratch}/log"), f"{scratch}/db", f"{scratch}/ck")
+        assert spark.conf.get(kept) == "1"  # the user's own
+    finally:
+        spark.conf.unset(kept)
+        released.set()
+        spark.streams.removeListener(slow)
+    sizes = [(name, rows) for name, _, rows in run.batches if rows]
+    assert sum(rows for name, rows in sizes if name == "ingest_metrics") == 150 and len(sizes) > 2
+    assert sum(rows for name, rows in sizes if name == "ingest_workorder") == 5
+
+
 def test_restart_lands_only_new_messages(spark, scratch):
     log_root = os.path.join(scratch, "topics")
     source = TopicSource(log_root=log_root)
