faulty_readings: look for repeated readings once and find middle values without a join

Symptom: Finding faulty readings wrote 548 MB to shuffles for 4.4 million readings.
Evidence: Every step that used the readings removed repeated ones again (72 MB each time), and each middle value was looked up by a join of all numbered rows with one row per sensor, run again for every later step.
Fix: number_within can tell the size of each group, so the middle row is known by its number alone and the join is gone. All steps read the numbered readings, which are kept anyway. Small tables that are used twice (places of the slices, levels of the sensors) are computed once; they are broadcast under the same row limit as before.
Effect: at 1 GB of input CPU 1304 -> 658 s, shuffle 5.77 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.18 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5888 -> 2640 s, shuffle 34.75 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 7.08 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 1220 -> 610 s, shuffle 5.62 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.17 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -49,22 +49,22 @@ def number_within(
     groups: list[str],
     order: list[Column],
     out: str = "seq",
+    size: str | None = None,
+    ties: bool = True,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group in ``order`` without a per-group task.
 
     ``order`` should be total; rows it cannot tell apart get distinct numbers
-    in some order.
+    in some order.  If there are none, ``ties=False`` saves a column in the sort.
+    ``size`` names a column for the number of rows in the group.  The rows are
+    kept in the checkpoint folder, so reading them again doesn't compute ``df`` again.
     """
     group_order = [F.col(g).asc_nulls_first() for g in groups]
-    # The last sort key deals equal rows over several slices too.
-    sliced = (
-        df.withColumn("_row", F.monotonically_increasing_id())
-        .orderBy(*group_order, *order, "_row")
-        .drop("_row")
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    sliced = stable(sliced)
+    if ties:  # The last sort key deals equal rows over several slices too.
+        df, order = df.withColumn("_row", F.monotonically_increasing_id()), [*order, F.col("_row")]
+    sliced = df.orderBy(*group_order, *order).drop("_row").withColumn("_pos", F.monotonically_increasing_id())
+    # The upper bits of these ids are the number of the slice.
+    sliced = stable(sliced).withColumn("_slice", F.shiftright("_pos", 33))
 
     # Group keys as (value or 0, is-null) pairs so NULL groups join as equals.
     def key_columns() -> list[Column]:
@@ -80,6 +80,7 @@ def number_within(
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    sizes = [F.sum("_n").over(Window.partitionBy(*groups)).alias(size)] if size else []
     # Row number = rows of the group in earlier slices + place inside this slice.
     offsets = blocks.select(
         "_slice",
@@ -87,7 +88,9 @@ def number_within(
         (
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + F.lit(1)
         ).alias("_base"),
+        *sizes,
     )
+    offsets = stable(offsets)
     if offsets.count() <= BROADCAST_ROW_LIMIT:
         offsets = F.broadcast(offsets)
     join_keys = ["_slice"] + [c for g in groups for c in (f"_key_{g}", f"_null_{g}")]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from millstream.operators.faults import faulty_readings
+from millstream.operators.faults import faulty_readings, middle_values
 from millstream.operators.gaps import silent_gaps
 from millstream.plans.lines import daily_line_summary, line_stoppages
 from millstream.plans.rebuild import rebuild_table
@@ -125,3 +125,15 @@ def test_faulty_readings(spark):
         (4, -inf, HOUR, "not_finite", None, None): 1,
     }
     assert spark_rows(faulty_readings(found.limit(0))) == {}
+
+
+def test_faulty_readings_are_found_without_another_shuffle(spark):
+    rows = [(i % 3, float(i % 7), float(i)) for i in range(60)] * 2 + [(1, 400.0, 99.0), (5, float("inf"), 1.0)]
+    found = faulty_readings(_at(spark, rows, "id int, val float, time double"))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.val) for r in found.collect()} == {(1, 400.0), (5, float("inf"))}
+
+
+def test_middle_values_of_ties_and_missing_keys(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 3.0), ("a", 9.0), ("b", None), ("b", 2.0), (None, 5.0)], "k string, v double")
+    assert spark_rows(middle_values(df.repartition(4), "k", "v", "middle")) == {("a", 3.0, 4): 1, ("b", None, 2): 1}

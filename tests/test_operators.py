@@ -157,6 +157,9 @@ def test_number_within_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {r.i: r.n for r in df.select("i", F.row_number().over(w).alias("n")).collect()}
     assert got == want
+    sized = number_within(df, ["g"], order, size="rows", ties=False).collect()
+    assert {r.i: r.seq for r in sized} == want
+    assert {(r.g, r.rows) for r in sized} == {(g, sum(row[0] == g for row in rows)) for g in ("a", "b", None)}
 
 
 def test_top_changes_plan_limits_before_shuffle(spark):
